@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some reports return, keyed by report name."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -1,3 +1,5 @@
 """DuckDB SQL stating what some reports return, keyed by report name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from .annual_sql import ANNUAL_SQL
+
+ORACLE_SQL: dict[str, str] = dict(ANNUAL_SQL)

@@ -62,7 +62,7 @@ def _traits(raw: bytes) -> tuple[int, int]:
 
 
 @F.pandas_udf(TRAITS_TYPE)
-def line_traits(lines: pd.Series) -> pd.DataFrame:
+def _line_traits(lines: pd.Series) -> pd.DataFrame:
     """Per line: which encodings decode it strictly, and under which
     decodings it is a header candidate."""
     pairs = [_traits(b) if b is not None else (7, 0) for b in lines]
@@ -92,7 +92,7 @@ def split_record(text: str | None) -> list | None:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def decode_record(lines: pd.Series, encodings: pd.Series, line_nos: pd.Series) -> pd.Series:
+def _decode_record(lines: pd.Series, encodings: pd.Series, line_nos: pd.Series) -> pd.Series:
     """Decode lines with their file's encoding and split them into cells."""
     return pd.Series([
         split_record(decode_line(raw, enc, no == 0))
@@ -100,4 +100,9 @@ def decode_record(lines: pd.Series, encodings: pd.Series, line_nos: pd.Series) -
     ])
 
 
+# Marked non-deterministic only so that the optimizer evaluates each once:
+# a deterministic UDF may be copied into pushed-down filters and run twice.
+line_traits = _line_traits.asNondeterministic()
+decode_record = _decode_record.asNondeterministic()
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

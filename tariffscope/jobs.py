@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +69,12 @@ def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -
     if path is None or csv_copy:
         build = MonthlyBuild(landing(spark, data_dir))
         path = work_path(spark, "monthly_fact", unique=True)
-        write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
-        build.ingest_report.write.mode("overwrite").parquet(f"{path}/ingest_report")
+        build.tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
+            build.ingest_report.write.mode("overwrite").parquet(f"{path}/ingest_report")
+        finally:
+            build.tagged.unpersist()
         _STORED[key] = path
     return path
 

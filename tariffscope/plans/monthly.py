@@ -17,7 +17,7 @@ from ..functions.periods import has_period, month_start, year_month
 from ..functions.text import parse_decimal
 from ..operators.joins import bounded_broadcast
 from ..schemas import MONTHLY_FACT_COLUMNS
-from ..sources.extracts import file_layouts, scan_monthly
+from ..sources.extracts import file_layouts, scan_monthly, spread
 from ..sources.landing import Landing
 
 # Partner labels that mean the focus partner (mainland China) in the
@@ -47,14 +47,20 @@ class MonthlyBuild:
     def csv_files(self) -> DataFrame:
         return self.landing.monthly_files().select("file_id", "path")
 
+    @cached_property
+    def csv_lines(self) -> DataFrame:
+        """Lines of the monthly files, spread over the cores once and shared
+        by the layout and record stages (one scan, one exchange)."""
+        return spread(self.landing.lines.join(
+            self.csv_files.select("file_id"), "file_id", "left_semi"))
+
     @cached_property
     def layouts(self) -> DataFrame:
-        lines = self.landing.lines.join(self.csv_files.select("file_id"), "file_id", "left_semi")
-        return file_layouts(lines, self.csv_files)
+        return file_layouts(self.csv_lines, self.csv_files)
 
     @cached_property
     def scan(self) -> DataFrame:
-        return scan_monthly(self.landing.lines, self.landing.files, self.layouts)
+        return scan_monthly(self.csv_lines, self.csv_files, self.layouts, prepared=True)
 
     @cached_property
     def periods(self) -> DataFrame:

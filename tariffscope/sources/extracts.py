@@ -113,14 +113,30 @@ def _map_header(layouts: DataFrame) -> DataFrame:
     return out.withColumn("present", present)
 
 
-def scan_monthly(lines: DataFrame, files: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread an under-partitioned line scan over all cores before the
+    Python decoding, round-robin (never by file, so a large file is split).
+
+    A scan already split into at least as many partitions as there are
+    cores is left as it is, which is the case for large inputs.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def scan_monthly(lines: DataFrame, files: DataFrame, layouts: DataFrame | None = None,
+                 prepared: bool = False) -> DataFrame:
     """Every data record of every landed monthly file, as canonical strings.
 
     Output: ``file_id, path, row_no, <canonical columns>, present``; one row
     per non-blank line after the header, ``row_no`` being its line number.
+    With ``prepared``, ``lines`` are already the monthly files' spread lines.
     """
     monthly = files.where(F.col("path").endswith(".csv"))
-    csv_lines = lines.join(monthly.select("file_id"), "file_id", "left_semi")
+    csv_lines = lines if prepared else spread(
+        lines.join(monthly.select("file_id"), "file_id", "left_semi"))
     if layouts is None:
         layouts = file_layouts(csv_lines, monthly)
     keep = ["file_id", "path", "encoding", "header_line", "present"] + [

@@ -1,3 +1,5 @@
+import tempfile
+
 import duckdb
 import pytest
 
@@ -16,9 +18,9 @@ def fact_db(spark):
     for folder in FOLDERS:
         root = tables(folder)
         con = duckdb.connect()
-        fact = jobs.monthly_fact(spark, root).toPandas()
-        con.register("fact_df", fact)
-        con.execute("CREATE TABLE fact AS SELECT * REPLACE (CAST(date AS DATE) AS date) FROM fact_df")
+        path = tempfile.mkdtemp(prefix="fact-") + "/fact"
+        jobs.monthly_fact(spark, root).write.parquet(path)
+        con.execute(f"CREATE VIEW fact AS SELECT * FROM read_parquet('{path}/*.parquet')")
         con.execute(f"CREATE VIEW hs_catalog AS SELECT * FROM read_parquet('{root}/hs_catalog.parquet')")
         dbs[folder] = con
     return dbs

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,21 +63,44 @@ def landing(spark: SparkSession, data_dir: str) -> Landing:
 
 
 def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -> str:
+    """Build the monthly fact once per session and folder.
+
+    The decoded, tagged records and the per-file layouts are written first
+    (cutting the lineage of the Python decoding); the fact, its CSV copy
+    and the ingest report are then derived from those tables.
+    """
     key = _key(spark, "monthly", data_dir)
     path = _STORED.get(key)
-    if path is None or csv_copy:
-        build = MonthlyBuild(landing(spark, data_dir))
-        path = work_path(spark, "monthly_fact", unique=True)
-        build.tagged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
+    if path is None or (csv_copy and not _has_csv(path)):
+        path = path or work_path(spark, "monthly_fact", unique=True)
+        land = landing(spark, data_dir)
+        if key not in _STORED:
+            build = MonthlyBuild(land)
+            build.layouts.write.mode("overwrite").parquet(f"{path}/layouts")
+            build.tagged.write.mode("overwrite").parquet(f"{path}/tagged")
+        build = _stored_build(spark, land, path)
+        write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
+        if key not in _STORED:
             build.ingest_report.write.mode("overwrite").parquet(f"{path}/ingest_report")
-        finally:
-            build.tagged.unpersist()
         _STORED[key] = path
     return path
 
 
+def _has_csv(path: str) -> bool:
+    return os.path.exists(f"{path}/csv") or not path.startswith("/")
+
+
+def _stored_build(spark: SparkSession, land: Landing, path: str) -> MonthlyBuild:
+    return MonthlyBuild.from_stored(land, spark.read.parquet(f"{path}/layouts"),
+                                    spark.read.parquet(f"{path}/tagged"))
+
+
+def monthly_build(spark: SparkSession, data_dir: str) -> MonthlyBuild:
+    """The monthly build of a folder, reading the stored decoded records."""
+    path = _store_monthly(spark, data_dir)
+    return _stored_build(spark, landing(spark, data_dir), path)
+
+
 def monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly fact of a landing (built on first use)."""
     prepare(spark)
@@ -108,7 +130,7 @@ def monthly_line_scan(spark, data_dir):
 
 
 def parse_periods(spark, data_dir):
-    p = MonthlyBuild(landing(spark, data_dir)).periods
+    p = monthly_build(spark, data_dir).tagged
     return p.select("file_id", "row_no", F.col("p_year").alias("year"),
                     F.col("p_month").alias("month"), "date")
 
@@ -121,12 +143,12 @@ def monthly_fact_build(spark, data_dir):
 
 
 def monthly_ingest_report(spark, data_dir):
-    return MonthlyBuild(landing(spark, data_dir)).ingest_report
+    return spark.read.parquet(f"{_store_monthly(spark, data_dir)}/ingest_report")
 
 
 def rejected_lines(spark, data_dir):
     """The quarantine table, written and read back."""
-    rej = MonthlyBuild(landing(spark, data_dir)).rejected
+    rej = monthly_build(spark, data_dir).rejected
     path = work_path(spark, "rejected_lines", unique=True)
     rej.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -137,12 +159,12 @@ def fact_as_of(spark, data_dir, as_of=DEFAULT_SNAPSHOT):
 
 
 def repeated_records(spark, data_dir):
-    return audit.repeated_records(MonthlyBuild(landing(spark, data_dir)).candidates)
+    return audit.repeated_records(monthly_build(spark, data_dir).candidates)
 
 
 def late_arrivals(spark, data_dir):
-    b = MonthlyBuild(landing(spark, data_dir))
-    return audit.late_arrivals(b.landing.files, b.periods)
+    b = monthly_build(spark, data_dir)
+    return audit.late_arrivals(b.landing.files, b.tagged)
 
 
 def revised_deliveries(spark, data_dir):

@@ -43,6 +43,16 @@ class MonthlyBuild:
         self.landing = landing
         self.focus_labels = list(focus_labels or FOCUS_LABELS)
 
+    @classmethod
+    def from_stored(cls, landing: Landing, layouts: DataFrame, tagged: DataFrame,
+                    focus_labels=None) -> "MonthlyBuild":
+        """A build whose per-file layouts and tagged records were stored by an
+        earlier run; the reports then skip the decoding."""
+        build = cls(landing, focus_labels)
+        build.__dict__["layouts"] = layouts
+        build.__dict__["tagged"] = tagged
+        return build
+
     @cached_property
     def csv_files(self) -> DataFrame:
         return self.landing.monthly_files().select("file_id", "path")

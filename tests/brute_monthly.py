@@ -150,3 +150,56 @@ def candidates(root):
 
 def fact(root):
     return {row for _, row in candidates(root)}
+
+
+def _tracked(root):
+    return {c["hs6"] for c in _read(root, "hs_catalog")}
+
+
+def records_with_periods(root):
+    """Scanned records with their parsed date (or None)."""
+    recs, layouts = scan(root)
+    out = []
+    for fid, path, no, rec, present in recs:
+        y, mo = period(rec, present)
+        ok = y is not None and mo is not None and 1 <= mo <= 12 and 1678 <= y <= 2261
+        out.append((fid, path, no, rec, present, (y, mo) if ok else None))
+    return out, layouts
+
+
+def _is_error(present):
+    return "hs6" not in present or not (
+        "date_raw" in present or "ym" in present or ("year" in present and "month" in present))
+
+
+def ingest(root):
+    recs, layouts = records_with_periods(root)
+    kept = {}
+    for fid, _ in candidates(root):
+        kept[fid] = kept.get(fid, 0) + 1
+    out = {}
+    for fid, (path, enc, hdr, present) in layouts.items():
+        mine = [r for r in recs if r[0] == fid]
+        k = 0 if _is_error(present) else kept.get(fid, 0)
+        status = ("error" if _is_error(present)
+                  else "warning" if k == 0 or "value_kusd" not in present else "ok")
+        out[fid] = (path, enc, hdr, len(mine), k, sum(1 for r in mine if r[5] is None), status)
+    return out
+
+
+def rejected(root):
+    recs, layouts = records_with_periods(root)
+    tracked = _tracked(root)
+    out = {}
+    for fid, path, no, rec, present, ym in recs:
+        code = re.sub(r"[.\-\s]", "", rec.get("hs6") or "")[:6] if rec.get("hs6") else None
+        if _is_error(present):
+            reason = "file_error"
+        elif ym is None:
+            reason = "bad_period"
+        elif code not in tracked:
+            reason = "untracked_code"
+        else:
+            continue
+        out[(fid, no)] = (path, reason, rec.get("hs6"), rec.get("country"))
+    return out

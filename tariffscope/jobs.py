@@ -75,9 +75,10 @@ def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -
         path = path or work_path(spark, "monthly_fact", unique=True)
         land = landing(spark, data_dir)
         if key not in _STORED:
-            build = MonthlyBuild(land)
-            build.layouts.write.mode("overwrite").parquet(f"{path}/layouts")
-            build.tagged.write.mode("overwrite").parquet(f"{path}/tagged")
+            MonthlyBuild(land).layouts.write.mode("overwrite").parquet(f"{path}/layouts")
+            stored_layouts = spark.read.parquet(f"{path}/layouts")
+            (MonthlyBuild.from_stored(land, stored_layouts).tagged
+             .write.mode("overwrite").parquet(f"{path}/tagged"))
         build = _stored_build(spark, land, path)
         write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
         if key not in _STORED:

@@ -7,9 +7,10 @@ share of all rows.  Here rows are cut into chunks of ``chunk_rows``
 consecutive order values:
 
 1. a window partitioned by (group, chunk) fills within each chunk;
-2. one aggregate row per chunk records the chunk's last non-null value, and
-   a window over those chunk rows (one row per chunk, so tiny) carries the
-   value into later chunks;
+2. one aggregate row per chunk records the chunk's last non-null value
+   (aggregated over the non-null rows only; the chunk list itself is an
+   integer hash aggregate), and a window over those chunk rows (one row per
+   chunk, so tiny) carries the value into later chunks;
 3. the carry is joined back by (group, chunk).
 
 Each task therefore sees at most one chunk of rows.
@@ -32,12 +33,13 @@ def fill_down(df: DataFrame, groups: list[str], order: str, value: str, out: str
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_local", F.last(value, ignorenulls=True).over(within))
 
-    tails = d.groupBy(*groups, "_chunk").agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_tail"))
+    chunks = d.groupBy(*groups, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    tails = (d.where(F.col(value).isNotNull()).groupBy(*groups, "_chunk")
+             .agg(F.max_by(value, order).alias("_tail")))
     before = (Window.partitionBy(*groups).orderBy("_chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = tails.select(*groups, "_chunk",
-                         F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    carry = chunks.join(tails, [*groups, "_chunk"], "left").select(
+        *groups, "_chunk", F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
 
     return (d.join(carry, [*groups, "_chunk"], "left")
             .withColumn(out, F.coalesce("_local", "_carry"))

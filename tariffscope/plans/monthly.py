@@ -44,13 +44,14 @@ class MonthlyBuild:
         self.focus_labels = list(focus_labels or FOCUS_LABELS)
 
     @classmethod
-    def from_stored(cls, landing: Landing, layouts: DataFrame, tagged: DataFrame,
+    def from_stored(cls, landing: Landing, layouts: DataFrame, tagged: DataFrame | None = None,
                     focus_labels=None) -> "MonthlyBuild":
-        """A build whose per-file layouts and tagged records were stored by an
-        earlier run; the reports then skip the decoding."""
+        """A build whose per-file layouts (and tagged records) were stored by
+        an earlier step; later steps then skip that decoding."""
         build = cls(landing, focus_labels)
         build.__dict__["layouts"] = layouts
-        build.__dict__["tagged"] = tagged
+        if tagged is not None:
+            build.__dict__["tagged"] = tagged
         return build
 
     @cached_property

@@ -110,9 +110,8 @@ def labelled_scorecard(scorecard: DataFrame) -> DataFrame:
         utrim(F.substring_index("category", "(", 1)).alias("category_label"),
         fmt("imports_musd").alias("imports_text"),
         fmt("exports_musd").alias("exports_text"),
-        F.when(F.col("imports_musd") > 0,
-               F.concat(F.format_number("share_1dp", 1), F.lit("%"))
-               ).otherwise(F.lit("—")).alias("share_text"),
+        F.when(F.col("imports_musd") == 0, F.lit("—"))
+        .otherwise(F.concat(F.format_number("share_1dp", 1), F.lit("%"))).alias("share_text"),
         "band")
 
 

@@ -5,8 +5,8 @@ The scan runs in three steps, none of which gathers a file into one task:
 1. Each raw line gets two bit masks on executors (``line_traits``): the
    encodings that decode it strictly, and the decodings under which it is a
    header candidate.  One grouped aggregate per file (partial aggregation on
-   the map side) combines them into the file's encoding, header line number
-   and header bytes.
+   the map side) combines them into the file's encoding and header line
+   number; the header bytes come from the few candidate lines only.
 2. The per-file table (one small row per file) is joined back to the lines;
    adaptive execution broadcasts it when small and splits skewed files when
    not.  Data lines after the header are decoded and split into cells.
@@ -52,43 +52,45 @@ def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``lines`` holds ``file_id, line_no, line``; ``files`` the monthly
     ``landing_files`` rows.  A file with no lines decodes as cp950 and has an
     empty header.
+
+    Two per-file aggregates over one pass of the trait UDF: integers over
+    all lines (a hash aggregate with map-side partial aggregation, no sort
+    of the raw lines), and the candidate header bytes over the few lines
+    that can be a header (candidates and line 0).
     """
-    traits = lines.select(
-        "file_id", "line_no", "line",
-        decoding.line_traits(F.col("line")).alias("t"))
-    aggs = [F.bit_and("t.strict_mask").alias("strict_mask"),
-            F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line0")]
+    traits = lines.select("file_id", "line_no", "line",
+                          decoding.line_traits(F.col("line")).alias("t"))
+    aggs = [F.bit_and("t.strict_mask").alias("strict_mask")]
+    byte_aggs = [F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line0")]
     for name, bit in decoding._HEADER_BITS.items():
         if name == "utf-8":
             continue
         cond = _bit(F.col("t.header_mask"), bit)
         aggs.append(F.min(F.when(cond, F.col("line_no"))).alias(f"hl_{bit}"))
-        aggs.append(F.min_by("line", F.when(cond, F.col("line_no"))).alias(f"hb_{bit}"))
+        byte_aggs.append(F.min_by("line", F.when(cond, F.col("line_no"))).alias(f"hb_{bit}"))
     per_file = traits.groupBy("file_id").agg(*aggs)
+    candidates = traits.where((F.col("t.header_mask") != 0) | (F.col("line_no") == 0))
+    header_bytes = candidates.groupBy("file_id").agg(*byte_aggs)
 
     mask = F.coalesce(F.col("strict_mask"), F.lit(7))
     encoding = F.lit(decoding.LOSSY)
     header_line = F.col("hl_8")
-    header_bytes = F.col("hb_8")
+    chosen_bytes = F.col("hb_8")
     for name, bit, hbit in reversed(_CHOICES):
         encoding = F.when(_bit(mask, bit), F.lit(name)).otherwise(encoding)
         header_line = F.when(_bit(mask, bit), F.col(f"hl_{hbit}")).otherwise(header_line)
-        header_bytes = F.when(_bit(mask, bit), F.col(f"hb_{hbit}")).otherwise(header_bytes)
-
-    chosen = per_file.select(
-        "file_id",
-        encoding.alias("encoding"),
+        chosen_bytes = F.when(_bit(mask, bit), F.col(f"hb_{hbit}")).otherwise(chosen_bytes)
+    chosen = per_file.join(header_bytes, "file_id", "left").select(
+        "file_id", encoding.alias("encoding"),
         F.coalesce(header_line, F.lit(0)).alias("header_line"),
-        F.when(header_line.isNull(), F.col("line0")).otherwise(header_bytes).alias("header_bytes"),
-    )
+        F.when(header_line.isNull(), F.col("line0")).otherwise(chosen_bytes).alias("header_bytes"))
     layouts = (
         files.select("file_id", "path")
         .join(chosen, "file_id", "left")
-        .select(
-            "file_id", "path",
-            F.coalesce("encoding", F.lit("cp950")).alias("encoding"),
-            F.coalesce("header_line", F.lit(0)).alias("header_line"),
-            "header_bytes")
+        .select("file_id", "path",
+                F.coalesce("encoding", F.lit("cp950")).alias("encoding"),
+                F.coalesce("header_line", F.lit(0)).cast("int").alias("header_line"),
+                "header_bytes")
     )
     header = F.transform(
         F.coalesce(

@@ -223,6 +223,14 @@ def unit_value_monthly(spark, data_dir):
     return M.unit_value_monthly(monthly_fact(spark, data_dir))
 
 
+def category_unit_value_monthly(spark, data_dir):
+    return M.category_unit_value_monthly(monthly_fact(spark, data_dir))
+
+
+def fact_year_summary(spark, data_dir):
+    return M.fact_year_summary(monthly_fact(spark, data_dir))
+
+
 def ytd_by_product(spark, data_dir):
     return M.ytd_by_product(monthly_fact(spark, data_dir))
 
@@ -467,6 +475,10 @@ def mirror_comparison(spark, data_dir):
                                monthly_fact(spark, data_dir))
 
 
+def mirror_gap(spark, data_dir):
+    return A.mirror_gap(mirror_comparison(spark, data_dir))
+
+
 def untranslated_names(spark, data_dir):
     b = _annual(spark, data_dir)
     return A.untranslated_names(b.heading_rows, A.name_dictionary(b.landing.name_map))

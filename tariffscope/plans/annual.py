@@ -5,6 +5,9 @@ The annual fact (``schemas.ANNUAL_FACT``) holds one row per workbook row of
 the goods heading with a positive value or weight.  Two files of one year
 both count; the partner extract keeps them apart by period.
 
+Direct broadcasts are of featured or leading countries (at most N rows) and
+year lists; the name dictionary goes through ``bounded_broadcast``.
+
 Years, partners and products are bounded dimensions (a few dozen partners,
 one row per year), so the zero-filled matrices below are built by exploding
 the bounded year list, obtained as a scalar subquery, against each partner.
@@ -319,6 +322,17 @@ def mirror_comparison(fact: DataFrame, detail: DataFrame, monthly_fact: DataFram
         F.coalesce(c, F.lit(0)).cast(SUM_TYPE).alias(c) for c in measures])
 
 
+def mirror_gap(comparison: DataFrame, destination: str = "ua") -> DataFrame:
+    """Per full year, the importer's figure against the exporter's own
+    figure for that importer: the gap and the ratio (null when the exporter
+    reports nothing)."""
+    imp, exp = F.col("importer_kusd"), F.col(f"{destination}_kusd")
+    return comparison.select(
+        "year", imp.alias("importer_kusd"), exp.alias("exporter_kusd"),
+        (imp - exp).cast(SUM_TYPE).alias("gap_kusd"),
+        F.when(exp != 0, imp.cast("double") / exp.cast("double")).alias("ratio"))
+
+
 # ---------------------------------------------------------------- audits
 
 def untranslated_names(heading_rows: DataFrame, names: DataFrame) -> DataFrame:
@@ -332,7 +346,7 @@ def untranslated_names(heading_rows: DataFrame, names: DataFrame) -> DataFrame:
     pairs = pairs.select("file_id", "p.kind", "p.name").where(
         F.col("name").isNotNull() & (F.col("name") != ""))
     known = names.select("kind", F.col("raw").alias("name"))
-    missing = pairs.join(F.broadcast(known), ["kind", "name"], "left_anti")
+    missing = pairs.join(bounded_broadcast(known), ["kind", "name"], "left_anti")
     return missing.groupBy("kind", "name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("file_id").alias("files"))
 

@@ -6,6 +6,9 @@ subqueries that Spark evaluates once and inlines, never driver loops.
 Reports aggregate the fact first (partial aggregation absorbs a dominant
 partner or product), then rank or window over the small aggregate.
 
+Direct broadcasts are of top-N results (at most N rows); dimensions go
+through ``bounded_broadcast``.
+
 Window anchors differ on purpose: the product scorecard anchors on the last
 import month, the finished-goods export ranking on the last export month of
 finished goods, and the headline figures on the last month of any row.
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import code_label
 from ..functions.text import utrim
+from ..operators.joins import bounded_broadcast
 from ..operators.measures import SUM_TYPE, band, pct, scaled, total
 from ..operators.ranking import bucket_others, rank_within, top_keys, top_overall
 
@@ -87,7 +91,7 @@ def product_scorecard(fact: DataFrame, catalog: DataFrame) -> DataFrame:
         total("value_kusd", (F.col("direction") == EXPORT) & in_win).alias("exp"),
         total("value_kusd", is_i & in_win & F.col("is_focus")).alias("foc"),
     ).where(F.col("n_imports") > 0)
-    cat = F.broadcast(catalog.select("hs6", "ordinal", "en_name", "category"))
+    cat = bounded_broadcast(catalog.select("hs6", "ordinal", "en_name", "category"))
     share = F.when(F.col("imp") > 0, pct("foc", "imp")).otherwise(F.lit(0.0))
     out = agg.join(cat, "hs6", "inner").select(
         F.col("ordinal").cast("int").alias("ordinal"), "hs6", "en_name", "category",
@@ -259,6 +263,29 @@ def unit_value_monthly(fact: DataFrame) -> DataFrame:
     return agg.withColumn("usd_per_t", uv)
 
 
+def category_unit_value_monthly(fact: DataFrame) -> DataFrame:
+    """Monthly dollars per tonne per category and direction (weighed rows),
+    as a ratio of sums."""
+    agg = (fact.where(F.col("net_weight_mt").isNotNull())
+           .groupBy("direction", "category", "date")
+           .agg(total("value_kusd").alias("value_kusd"),
+                total("net_weight_mt").alias("weight_t")))
+    uv = F.when(F.col("weight_t") != 0,
+                F.col("value_kusd").cast("double") * 1000.0 / F.col("weight_t").cast("double"))
+    return agg.withColumn("usd_per_t", uv)
+
+
+def fact_year_summary(fact: DataFrame) -> DataFrame:
+    """Per year of the fact: rows, months with data, import and export value
+    and distinct partners, to verify a load before reports run."""
+    return fact.groupBy("year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("month").alias("months"),
+        total("value_kusd", F.col("direction") == IMPORT).alias("imports_kusd"),
+        total("value_kusd", F.col("direction") == EXPORT).alias("exports_kusd"),
+        F.count_distinct("country").alias("partners"))
+
+
 def ytd_by_product(fact: DataFrame) -> DataFrame:
     """Year-to-date running value per product and direction."""
     m = _monthly(fact).withColumnRenamed("value_kusd", "month_kusd").withColumn(

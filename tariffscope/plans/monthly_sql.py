@@ -276,6 +276,19 @@ SELECT * FROM fact WHERE direction IN ('I', 'E')
 
 TRADE_SLICE_SQL = f"SELECT * FROM fact WHERE {_FIN}"
 
+CATEGORY_UNIT_VALUE_MONTHLY_SQL = """
+SELECT direction, category, date, sum(value_kusd) AS value_kusd, sum(net_weight_mt) AS weight_t,
+       CASE WHEN sum(net_weight_mt) <> 0 THEN CAST(sum(value_kusd) AS DOUBLE) * 1000
+            / CAST(sum(net_weight_mt) AS DOUBLE) END AS usd_per_t
+FROM fact WHERE net_weight_mt IS NOT NULL GROUP BY ALL"""
+
+FACT_YEAR_SUMMARY_SQL = """
+SELECT year, count(*) AS rows, count(DISTINCT month) AS months,
+       coalesce(sum(CASE WHEN direction = 'I' THEN value_kusd END), 0) AS imports_kusd,
+       coalesce(sum(CASE WHEN direction = 'E' THEN value_kusd END), 0) AS exports_kusd,
+       count(DISTINCT country) AS partners
+FROM fact GROUP BY year"""
+
 # Report name -> SQL over the fact.
 MONTHLY_SQL = {
     "product_scorecard": PRODUCT_SCORECARD_SQL,
@@ -311,4 +324,6 @@ MONTHLY_SQL = {
     "conflicting_figures": CONFLICTING_FIGURES_SQL,
     "extract_period": EXTRACT_PERIOD_SQL,
     "trade_slice": TRADE_SLICE_SQL,
+    "category_unit_value_monthly": CATEGORY_UNIT_VALUE_MONTHLY_SQL,
+    "fact_year_summary": FACT_YEAR_SUMMARY_SQL,
 }

@@ -38,3 +38,13 @@ def test_annual_matches_sql(spark, folder, name):
     want, wcols = duck(root, ANNUAL_SQL[name])
     assert cols == wcols
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_mirror_gap_follows_the_comparison(spark):
+    root = tables("sf0.001")
+    comp = {r.year: r for r in jobs.mirror_comparison(spark, root).collect()}
+    for r in jobs.mirror_gap(spark, root).collect():
+        c = comp[r.year]
+        assert r.importer_kusd == c.importer_kusd and r.exporter_kusd == c.ua_kusd
+        assert r.gap_kusd == c.importer_kusd - c.ua_kusd
+        assert r.ratio == (float(c.importer_kusd) / float(c.ua_kusd) if c.ua_kusd else None)

@@ -47,8 +47,13 @@ def latest_date(df: DataFrame):
 
 
 def trailing(df: DataFrame, anchor, months: int = 12) -> DataFrame:
-    """Rows dated from ``anchor`` minus ``months - 1`` months on (no upper bound)."""
-    return df.where(F.col("date") >= F.add_months(anchor, -(months - 1)))
+    """Rows dated from ``anchor`` minus ``months - 1`` months on (no upper bound).
+
+    The implied ``year`` bound lets a year-partitioned fact skip older
+    partitions (the scalar anchor is evaluated before the scan).
+    """
+    start = F.add_months(anchor, -(months - 1))
+    return df.where((F.col("year") >= F.year(start)) & (F.col("date") >= start))
 
 
 # ---------------------------------------------------------------- selection
@@ -63,7 +68,8 @@ def extract_period(fact: DataFrame, as_of, start=None, end=None,
     month0 = F.trunc(F.lit(as_of).cast("date"), "month")
     lo = F.lit(start).cast("date") if start is not None else F.add_months(month0, -24)
     hi = F.lit(end).cast("date") if end is not None else F.add_months(month0, -1)
-    return fact.where(F.col("date").between(lo, hi) & F.col("direction").isin(list(directions)))
+    return fact.where(F.col("year").between(F.year(lo), F.year(hi))
+                      & F.col("date").between(lo, hi) & F.col("direction").isin(list(directions)))
 
 
 def trade_slice(fact: DataFrame, direction: str = EXPORT, codes=FINISHED_GOODS,
@@ -162,7 +168,7 @@ def quarter_growth_leader(fact: DataFrame) -> DataFrame:
     months and the three before (rolling months, not calendar quarters)."""
     anchor = latest_date(fact)
     fin = finished_exports(fact).where(
-        F.col("country").isNotNull()
+        F.col("country").isNotNull() & (F.col("year") >= F.year(F.add_months(anchor, -5)))
         & (F.col("date") >= F.add_months(anchor, -5)) & (F.col("date") <= anchor))
     recent = F.col("date") >= F.add_months(anchor, -2)
     agg = fin.groupBy("country").agg(

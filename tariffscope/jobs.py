@@ -28,7 +28,7 @@ from .sources.store import load_fact, read_report_csv, write_fact, write_report_
 
 _STORED: dict[tuple, str] = {}
 
-# Extract-period default reference day and the snapshot moment of the
+# Default as-of day of the period extract and the snapshot moment of the
 # as-of rebuild, when the caller gives none.
 DEFAULT_AS_OF_DAY = date(2026, 10, 10)
 DEFAULT_SNAPSHOT = datetime(2023, 1, 1, 0, 0, 0)

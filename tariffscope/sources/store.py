@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +23,24 @@ def fact_sort_order(cols=("date", "direction", "hs6", "country")):
 
 def write_fact(fact: DataFrame, path: str, csv_path: str | None = None,
                partition_by: str = "year") -> None:
-    """Overwrite the stored fact; rows are clustered by date inside files."""
-    (fact.repartition(partition_by).sortWithinPartitions(*fact_sort_order())
-     .write.mode("overwrite").partitionBy(partition_by).parquet(path))
+    """Overwrite the stored fact, partitioned by ``partition_by``.
+
+    Rows are range-partitioned and sorted by date, direction, code and
+    partner (nulls last): a year holding much of the data is spread over
+    many tasks, each task writes into few year folders, and the same sorted
+    plan, persisted once, also yields the globally sorted CSV copy.
+    """
+    order = fact_sort_order()
+    ordered = fact.repartitionByRange(*order).sortWithinPartitions(*order)
     if csv_path:
-        write_csv(fact.orderBy(*fact_sort_order()), csv_path)
+        ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        if csv_path:
+            write_csv(ordered, csv_path)
+    finally:
+        if csv_path:
+            ordered.unpersist()
 
 
 def load_fact(spark: SparkSession, path: str, schema: T.StructType,

@@ -203,6 +203,14 @@ def headline_kpis(spark, data_dir):
     return M.headline_kpis(monthly_fact(spark, data_dir))
 
 
+def material_focus_share(spark, data_dir):
+    return M.material_focus_share(monthly_fact(spark, data_dir))
+
+
+def labelled_headline_kpis(spark, data_dir):
+    return M.labelled_headline_kpis(monthly_fact(spark, data_dir))
+
+
 def quarter_growth_leader(spark, data_dir):
     return M.quarter_growth_leader(monthly_fact(spark, data_dir))
 

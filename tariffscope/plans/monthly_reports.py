@@ -151,6 +151,18 @@ def material_import_kpis(fact: DataFrame) -> DataFrame:
         pct("material_kusd", "total_kusd").alias("share_pct"))
 
 
+def material_focus_share(fact: DataFrame) -> DataFrame:
+    """The focus partner's share of trailing-twelve-month material imports
+    (every tracked code but lithium-ion packs); null when there are none."""
+    anchor = latest_date(fact)
+    win = trailing(fact, anchor).where(
+        (F.col("direction") == IMPORT) & (F.col("hs6") != LI_ION_PACKS))
+    agg = win.agg(total("value_kusd").alias("material_kusd"),
+                  total("value_kusd", F.col("is_focus")).alias("focus_kusd"))
+    return agg.select(anchor.alias("anchor"), "material_kusd", "focus_kusd",
+                      pct("focus_kusd", "material_kusd").alias("share_pct"))
+
+
 def product_flow_kpis(fact: DataFrame, code: str = LI_ION_PACKS) -> DataFrame:
     """Trailing-twelve-month imports and exports of one code, in billions."""
     anchor = latest_date(fact)
@@ -212,6 +224,33 @@ def headline_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
+def labelled_headline_kpis(fact: DataFrame) -> DataFrame:
+    """The headline record as display text: signed change in millions
+    (``+1.2M USD``), the top destination in truncated thousands
+    (``12,345K``), billions with 2 decimals, shares with 1, and ``—``
+    where there is no figure."""
+    k = headline_kpis(fact)
+    focus = material_focus_share(fact).select("share_pct").scalar()
+    dash = F.lit("—")
+
+    def text(c):
+        return F.coalesce(c, dash)
+
+    g = F.col("growth_kusd").cast("double") / 1000.0
+    growth = F.when(F.col("growth_kusd") >= 0, F.concat(F.lit("+"), F.format_number(g, 1))
+                    ).otherwise(F.format_number(g, 1))
+    top_k = F.format_number((F.col("top_busd") * 1e6).cast("long"), 0)
+    return k.select(
+        text(F.col("growth_country")).alias("growth_country"),
+        text(F.concat(growth, F.lit("M USD"))).alias("growth_text"),
+        text(F.col("top_country")).alias("top_country"),
+        text(F.concat(top_k, F.lit("K"))).alias("top_text"),
+        text(F.format_number("material_busd", 2)).alias("material_text"),
+        text(F.format_number(focus, 1)).alias("material_focus_text"),
+        text(F.format_number("pack_imports_busd", 2)).alias("pack_imports_text"),
+        text(F.format_number("pack_exports_busd", 2)).alias("pack_exports_text"))
+
+
 # ---------------------------------------------------------------- time series
 
 def monthly_by_category(fact: DataFrame, direction: str) -> DataFrame:

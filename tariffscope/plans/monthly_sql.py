@@ -289,6 +289,16 @@ SELECT year, count(*) AS rows, count(DISTINCT month) AS months,
        count(DISTINCT country) AS partners
 FROM fact GROUP BY year"""
 
+MATERIAL_FOCUS_SHARE_SQL = """
+WITH a AS (SELECT max(date) AS d FROM fact),
+w AS (SELECT * FROM fact WHERE date >= (SELECT d FROM a) - INTERVAL 11 MONTH
+      AND direction = 'I' AND hs6 <> '850760')
+SELECT CAST((SELECT d FROM a) AS DATE) AS anchor, coalesce(sum(value_kusd), 0) AS material_kusd,
+       coalesce(sum(CASE WHEN is_focus THEN value_kusd END), 0) AS focus_kusd,
+       CASE WHEN coalesce(sum(value_kusd), 0) <> 0 THEN 100.0 * CAST(coalesce(sum(CASE WHEN is_focus
+         THEN value_kusd END), 0) AS DOUBLE) / CAST(sum(value_kusd) AS DOUBLE) END AS share_pct
+FROM w"""
+
 # Report name -> SQL over the fact.
 MONTHLY_SQL = {
     "product_scorecard": PRODUCT_SCORECARD_SQL,
@@ -326,4 +336,5 @@ MONTHLY_SQL = {
     "trade_slice": TRADE_SLICE_SQL,
     "category_unit_value_monthly": CATEGORY_UNIT_VALUE_MONTHLY_SQL,
     "fact_year_summary": FACT_YEAR_SUMMARY_SQL,
+    "material_focus_share": MATERIAL_FOCUS_SHARE_SQL,
 }

@@ -149,3 +149,37 @@ def test_report_csv_round_trip(spark, tmp_path):
     assert first.read_bytes().startswith("﻿year,".encode("utf-8"))
     back = read_report_csv(spark, path).collect()
     assert [tuple(r) for r in back] == [("2020", "03 month", "1.500000", "8507, 850760")]
+
+
+def test_product_catalog_flattens_in_order(spark):
+    from tariffscope.sources.catalog import product_catalog
+    cats = [
+        {"category": "Finished (Cells)", "codes": [
+            {"hs6": "850760", "local_name": "a", "en_name": "Packs", "tariff_line": "8507.60",
+             "note": None},
+            {"hs6": "850790", "local_name": "b", "en_name": "Parts", "tariff_line": "8507.90",
+             "note": "x"}]},
+        {"category": "Anode (Inputs)", "codes": [
+            {"hs6": "250410", "local_name": "c", "en_name": "Graphite", "tariff_line": "2504.10",
+             "note": None}]},
+    ]
+    got = [(r.hs6, r.ordinal, r.category) for r in
+           product_catalog(spark, cats).orderBy("ordinal").collect()]
+    assert got == [("850760", 0, "Finished (Cells)"), ("850790", 1, "Finished (Cells)"),
+                   ("250410", 2, "Anode (Inputs)")]
+
+
+def test_labelled_headline_text(spark):
+    def row(d, direction, hs6, country, v, focus=False):
+        return (d, d.year, d.month, direction, hs6, "n", "e", "c", country, focus,
+                Decimal(v), None)
+    may, dec = dt.date(2024, 5, 1), dt.date(2023, 12, 1)
+    rows = [row(dec, "E", "850760", "X", "3000"), row(may, "E", "850760", "X", "1750.5"),
+            row(may, "I", "283324", "Y", "2500000", True), row(may, "I", "283324", "Z", "500000")]
+    got = M.labelled_headline_kpis(spark.createDataFrame(rows, MONTHLY_FACT)).first()
+    assert got.growth_country == "X" and got.growth_text == "-1.2M USD"
+    assert got.top_text == "4,750K"
+    assert got.material_text == "3.00" and got.material_focus_text == "83.3"
+    assert got.pack_imports_text == "—" and got.pack_exports_text == "0.00"
+    empty = M.labelled_headline_kpis(spark.createDataFrame([], MONTHLY_FACT)).first()
+    assert all(v == "—" for v in empty)

@@ -44,8 +44,3 @@ def band(share_1dp) -> Column:
     s = F.col(share_1dp) if isinstance(share_1dp, str) else share_1dp
     return F.when(s >= 70, "high").when(s >= 40, "medium").otherwise("low")
 
-
-def round_half_up(col, digits: int) -> Column:
-    """Round half away from zero."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, digits)

@@ -46,6 +46,33 @@ def _bit(col: Column, bit: int) -> Column:
     return (col.bitwiseAND(F.lit(bit))) != 0
 
 
+def _keyword_bytes() -> list[bytes]:
+    """Each header keyword's bytes in each candidate encoding."""
+    out = []
+    for kw in decoding.HEADER_KEYWORDS:
+        for enc in ("cp950", "big5hkscs", "utf-8"):
+            b = kw.encode(enc)
+            if b not in out:
+                out.append(b)
+    return out
+
+
+def maybe_header(line: Column, line_no: Column) -> Column:
+    """A byte-level superset of header candidates, evaluated in the JVM.
+
+    A comma is byte 0x2C in every candidate encoding (never a trail byte),
+    and a decoded keyword comes from its exact bytes, so a line that is a
+    header under some decoding has 3 comma bytes and one keyword's bytes.
+    Line 0 is kept as the fallback header.
+    """
+    commas = F.size(F.split(line.cast("string"), ",", -1)) - 1
+    has_kw = None
+    for b in _keyword_bytes():
+        hit = F.contains(line, F.lit(bytearray(b)))
+        has_kw = hit if has_kw is None else (has_kw | hit)
+    return (line_no == 0) | ((commas >= 3) & has_kw)
+
+
 def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per monthly file: encoding, header line and header cells.
 
@@ -53,12 +80,12 @@ def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``landing_files`` rows.  A file with no lines decodes as cp950 and has an
     empty header.
 
-    Two per-file aggregates over one pass of the trait UDF: integers over
-    all lines (a hash aggregate with map-side partial aggregation, no sort
-    of the raw lines), and the candidate header bytes over the few lines
-    that can be a header (candidates and line 0).
+    Two per-file aggregates: integers over all lines (a hash aggregate with
+    map-side partial aggregation, no sort of the raw lines), and the header
+    bytes over the few lines that can be a header, which a JVM byte filter
+    selects before the trait UDF sees them.
     """
-    traits = lines.select("file_id", "line_no", "line",
+    traits = lines.select("file_id", "line_no",
                           decoding.line_traits(F.col("line")).alias("t"))
     aggs = [F.bit_and("t.strict_mask").alias("strict_mask")]
     byte_aggs = [F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line0")]
@@ -69,7 +96,10 @@ def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
         aggs.append(F.min(F.when(cond, F.col("line_no"))).alias(f"hl_{bit}"))
         byte_aggs.append(F.min_by("line", F.when(cond, F.col("line_no"))).alias(f"hb_{bit}"))
     per_file = traits.groupBy("file_id").agg(*aggs)
-    candidates = traits.where((F.col("t.header_mask") != 0) | (F.col("line_no") == 0))
+    candidates = (lines.where(maybe_header(F.col("line"), F.col("line_no")))
+                  .select("file_id", "line_no", "line",
+                          decoding.line_traits(F.col("line")).alias("t"))
+                  .where((F.col("t.header_mask") != 0) | (F.col("line_no") == 0)))
     header_bytes = candidates.groupBy("file_id").agg(*byte_aggs)
 
     mask = F.coalesce(F.col("strict_mask"), F.lit(7))

@@ -21,7 +21,7 @@ from .plans import audit
 from .plans import monthly_reports as M
 from .plans.annual import AnnualBuild
 from .plans.monthly import MonthlyBuild
-from .schemas import ANNUAL_FACT, MONTHLY_FACT
+from .schemas import ANNUAL_FACT, MONTHLY_FACT, SCAN_COLUMNS
 from .session import work_path
 from .sources.landing import Landing
 from .sources.store import load_fact, read_report_csv, write_fact, write_report_csv
@@ -127,7 +127,9 @@ def _catalog(spark, data_dir):
 # ------------------------------------------------------------ monthly ETL
 
 def monthly_line_scan(spark, data_dir):
-    return MonthlyBuild(landing(spark, data_dir)).scan
+    """The decoded records, read from the build's stored scan."""
+    cols = ["file_id", "path", "row_no", *SCAN_COLUMNS, "present"]
+    return monthly_build(spark, data_dir).tagged.select(*cols)
 
 
 def parse_periods(spark, data_dir):

@@ -47,3 +47,18 @@ def test_fact_dates_are_month_starts(spark):
     build = MonthlyBuild(Landing.read(spark, tables("sf0.001")))
     bad = build.fact.where("day(date) != 1 or year(date) != year or month(date) != month")
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stored_scan_equals_fresh_scan(spark, folder):
+    from tariffscope import jobs
+    root = tables(folder)
+
+    def rows(df):
+        return Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r)
+                       for r in df.collect())
+
+    stored = jobs.monthly_line_scan(spark, root)
+    fresh = MonthlyBuild(Landing.read(spark, root)).scan
+    assert stored.columns == fresh.columns
+    assert rows(stored) == rows(fresh)

@@ -67,16 +67,18 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
-    """A small report table as one UTF-8 CSV file with a byte-order mark.
+    """A report table as UTF-8 CSV with a byte-order mark and a header.
 
-    Report tables are bounded (one row per year or partner), so one file.
-    Decimals are written in plain notation.
+    Written in parallel parts (a sorted input keeps its order across the
+    parts), so a growing table never funnels through one task; the first
+    part starts with the byte-order mark.  Decimals are written in plain
+    notation.
     """
     plain = df.select(*[
         F.col(f.name).cast("string").alias(f.name)
         if isinstance(f.dataType, T.DecimalType) else F.col(f.name)
         for f in df.schema.fields])
-    write_csv(plain.coalesce(1), path, bom=True)
+    write_csv(plain, path, bom=True)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

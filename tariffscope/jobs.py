@@ -27,6 +27,7 @@ from .sources.landing import Landing
 from .sources.store import load_fact, read_report_csv, write_fact, write_report_csv
 
 _STORED: dict[tuple, str] = {}
+_WITH_CSV: set[tuple] = set()
 
 # Default as-of day of the period extract and the snapshot moment of the
 # as-of rebuild, when the caller gives none.
@@ -71,7 +72,7 @@ def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -
     """
     key = _key(spark, "monthly", data_dir)
     path = _STORED.get(key)
-    if path is None or (csv_copy and not _has_csv(path)):
+    if path is None or (csv_copy and key not in _WITH_CSV):
         path = path or work_path(spark, "monthly_fact", unique=True)
         land = landing(spark, data_dir)
         if key not in _STORED:
@@ -83,14 +84,12 @@ def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -
         write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
         if key not in _STORED:
             build.ingest_report.write.mode("overwrite").parquet(f"{path}/ingest_report")
+        if csv_copy:
+            _WITH_CSV.add(key)
         _STORED[key] = path
     return path
 
 
-def _has_csv(path: str) -> bool:
-    return os.path.exists(f"{path}/csv") or not path.startswith("/")
-
-
 def _stored_build(spark: SparkSession, land: Landing, path: str) -> MonthlyBuild:
     return MonthlyBuild.from_stored(land, spark.read.parquet(f"{path}/layouts"),
                                     spark.read.parquet(f"{path}/tagged"))

@@ -157,7 +157,14 @@ def rejected_lines(spark, data_dir):
 
 
 def fact_as_of(spark, data_dir, as_of=DEFAULT_SNAPSHOT):
-    return MonthlyBuild(landing(spark, data_dir).arrived_by(as_of)).fact
+    """The fact from the files landed by ``as_of``.  Decoded records are per
+    file, so the stored ones are filtered to those files, not decoded again."""
+    build = monthly_build(spark, data_dir)
+    then = build.landing.arrived_by(as_of)
+    ids = then.monthly_files().select("file_id")
+    return MonthlyBuild.from_stored(
+        then, build.layouts.join(ids, "file_id", "left_semi"),
+        build.tagged.join(ids, "file_id", "left_semi")).fact
 
 
 def repeated_records(spark, data_dir):

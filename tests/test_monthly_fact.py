@@ -62,3 +62,16 @@ def test_stored_scan_equals_fresh_scan(spark, folder):
     fresh = MonthlyBuild(Landing.read(spark, root)).scan
     assert stored.columns == fresh.columns
     assert rows(stored) == rows(fresh)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fact_as_of_matches_a_fresh_build(spark, folder):
+    import datetime as dt
+
+    from tariffscope import jobs
+    root = tables(folder)
+    moment = dt.datetime(2023, 1, 1)
+    fresh = MonthlyBuild(Landing.read(spark, root).arrived_by(moment)).fact
+    got = jobs.fact_as_of(spark, root, moment)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in fresh.collect())
+    assert got.count() < jobs.monthly_fact(spark, root).count()

@@ -132,6 +132,7 @@ def monthly_line_scan(spark, data_dir):
 
 
 def parse_periods(spark, data_dir):
+    """Year, month and month-start date of each scanned record, by its file's period layout."""
     p = monthly_build(spark, data_dir).tagged
     return p.select("file_id", "row_no", F.col("p_year").alias("year"),
                     F.col("p_month").alias("month"), "date")
@@ -145,6 +146,7 @@ def monthly_fact_build(spark, data_dir):
 
 
 def monthly_ingest_report(spark, data_dir):
+    """Per landed CSV file: encoding, header line, records, rows kept, bad periods and status."""
     return spark.read.parquet(f"{_store_monthly(spark, data_dir)}/ingest_report")
 
 
@@ -168,196 +170,243 @@ def fact_as_of(spark, data_dir, as_of=DEFAULT_SNAPSHOT):
 
 
 def repeated_records(spark, data_dir):
+    """Clean fact rows that arrived more than once, with copy and file counts."""
     return audit.repeated_records(monthly_build(spark, data_dir).candidates)
 
 
 def late_arrivals(spark, data_dir):
+    """Days from each extract's last data month to its arrival, flagging arrivals over 60 days."""
     b = monthly_build(spark, data_dir)
     return audit.late_arrivals(b.landing.files, b.tagged)
 
 
 def revised_deliveries(spark, data_dir):
+    """Paths landed more than once, and whether all deliveries have the same content."""
     land = landing(spark, data_dir)
     return audit.revised_deliveries(land.files, land.lines, land.workbook_rows)
 
 
 def arrivals_by_day_batch(spark, data_dir):
+    """Files and bytes landed per arrival day and source folder."""
     return audit.arrivals_by_day(landing(spark, data_dir).files)
 
 
 # ------------------------------------------------------------ monthly reports
 
 def product_scorecard(spark, data_dir):
+    """Trailing-twelve-month imports, exports and focus share per tracked product, banded."""
     return M.product_scorecard(monthly_fact(spark, data_dir), _catalog(spark, data_dir))
 
 
 def labelled_scorecard(spark, data_dir):
+    """The product scorecard with display labels and a no-data mark."""
     return M.labelled_scorecard(product_scorecard(spark, data_dir))
 
 
 def category_scorecard(spark, data_dir):
+    """Trailing-twelve-month imports per category and the focus partner's share."""
     return M.category_scorecard(monthly_fact(spark, data_dir))
 
 
 def material_import_kpis(spark, data_dir):
+    """Trailing-twelve-month imports of all codes but lithium-ion packs, and their share."""
     return M.material_import_kpis(monthly_fact(spark, data_dir))
 
 
 def product_flow_kpis(spark, data_dir):
+    """Trailing-twelve-month imports and exports of lithium-ion packs, in billions."""
     return M.product_flow_kpis(monthly_fact(spark, data_dir))
 
 
 def headline_kpis(spark, data_dir):
+    """One headline record: growth leader, material imports, pack flows, top destination."""
     return M.headline_kpis(monthly_fact(spark, data_dir))
 
 
 def material_focus_share(spark, data_dir):
+    """The focus partner's share of trailing-twelve-month material imports."""
     return M.material_focus_share(monthly_fact(spark, data_dir))
 
 
 def labelled_headline_kpis(spark, data_dir):
+    """The headline record as display text."""
     return M.labelled_headline_kpis(monthly_fact(spark, data_dir))
 
 
 def quarter_growth_leader(spark, data_dir):
+    """The destination with the largest change between the latest and previous three months."""
     return M.quarter_growth_leader(monthly_fact(spark, data_dir))
 
 
 def top_destination_kpi(spark, data_dir):
+    """The largest finished-goods destination over the trailing twelve months."""
     return M.top_destination_kpi(monthly_fact(spark, data_dir))
 
 
 def rolling_12m_by_product(spark, data_dir):
+    """Trailing-twelve-month value per product and direction for every month."""
     return M.rolling_12m_by_product(monthly_fact(spark, data_dir))
 
 
 def yoy_monthly_change(spark, data_dir):
+    """Month value against the same month a year earlier."""
     return M.yoy_monthly_change(monthly_fact(spark, data_dir))
 
 
 def unit_value_monthly(spark, data_dir):
+    """Monthly dollars per tonne per product and direction."""
     return M.unit_value_monthly(monthly_fact(spark, data_dir))
 
 
 def category_unit_value_monthly(spark, data_dir):
+    """Monthly dollars per tonne per category and direction."""
     return M.category_unit_value_monthly(monthly_fact(spark, data_dir))
 
 
 def fact_year_summary(spark, data_dir):
+    """Per year of the fact: rows, months, import and export value, partners."""
     return M.fact_year_summary(monthly_fact(spark, data_dir))
 
 
 def ytd_by_product(spark, data_dir):
+    """Year-to-date running value per product and direction."""
     return M.ytd_by_product(monthly_fact(spark, data_dir))
 
 
 def trade_balance_by_product(spark, data_dir):
+    """Monthly exports minus imports per product."""
     return M.trade_balance_by_product(monthly_fact(spark, data_dir))
 
 
 def monthly_imports_by_category(spark, data_dir):
+    """Monthly import value in dollars per category."""
     return M.monthly_by_category(monthly_fact(spark, data_dir), M.IMPORT)
 
 
 def monthly_exports_by_category(spark, data_dir):
+    """Monthly export value in dollars per category."""
     return M.monthly_by_category(monthly_fact(spark, data_dir), M.EXPORT)
 
 
 def top_products_monthly(spark, data_dir):
+    """Monthly imports of the eight largest imported products."""
     return M.top_products_monthly(monthly_fact(spark, data_dir))
 
 
 def focus_share_by_product(spark, data_dir):
+    """All-time import total, focus value and share per product."""
     return M.focus_share_by_product(monthly_fact(spark, data_dir))
 
 
 def focus_share_trend(spark, data_dir):
+    """Monthly focus share of imports for the four largest imported products."""
     return M.focus_share_trend(monthly_fact(spark, data_dir))
 
 
 def category_focus_share_trend(spark, data_dir):
+    """Monthly focus share of imports per category."""
     return M.category_focus_share_trend(monthly_fact(spark, data_dir))
 
 
 def focus_share_by_product_year(spark, data_dir):
+    """Focus share of each product's imports per calendar year."""
     return M.focus_share_by_product_year(monthly_fact(spark, data_dir))
 
 
 def dependency_band_changes(spark, data_dir):
+    """Each product's yearly dependency band beside the previous year's."""
     return M.dependency_band_changes(focus_share_by_product_year(spark, data_dir))
 
 
 def top_partners_per_product(spark, data_dir):
+    """Annual imports per product from its five largest partners, the rest as Others."""
     return M.top_partners_per_group(monthly_fact(spark, data_dir), "hs6")
 
 
 def top_partners_per_category(spark, data_dir):
+    """Annual imports per category from its five largest partners, the rest as Others."""
     return M.top_partners_per_group(monthly_fact(spark, data_dir), "category")
 
 
 def supplier_concentration(spark, data_dir):
+    """Partner count, largest partner, its share and the HHI per product and year."""
     return M.supplier_concentration(monthly_fact(spark, data_dir))
 
 
 def new_and_lost_partners(spark, data_dir):
+    """Partners gained and lost per product, direction and year."""
     return M.new_and_lost_partners(monthly_fact(spark, data_dir))
 
 
 def top_destinations(spark, data_dir):
+    """The fifteen largest finished-goods export destinations of all time."""
     return M.top_destinations(monthly_fact(spark, data_dir))
 
 
 def top_destinations_12m(spark, data_dir):
+    """The fifteen largest finished-goods destinations over the trailing twelve months."""
     return M.top_destinations(monthly_fact(spark, data_dir), trailing_months=12)
 
 
 def monthly_by_destination(spark, data_dir):
+    """Monthly finished-goods exports to the six largest destinations, with Others."""
     return M.destination_series(monthly_fact(spark, data_dir), "date")
 
 
 def annual_by_destination(spark, data_dir):
+    """Yearly finished-goods exports to the six largest destinations, with Others."""
     fact = monthly_fact(spark, data_dir).withColumn("year", F.year("date"))
     return M.destination_series(fact, "year")
 
 
 def top_destination_trend(spark, data_dir):
+    """Monthly finished-goods exports to each of the six largest destinations."""
     return M.destination_series(monthly_fact(spark, data_dir), "date", with_others=False)
 
 
 def destination_rank_by_year(spark, data_dir):
+    """Every finished-goods destination ranked within each year."""
     return M.destination_rank_by_year(monthly_fact(spark, data_dir))
 
 
 def export_destination_share(spark, data_dir):
+    """Each destination's share of a year's finished-goods exports."""
     return M.export_destination_share(monthly_fact(spark, data_dir))
 
 
 def extract_period(spark, data_dir, as_of=DEFAULT_AS_OF_DAY, start=None, end=None,
                    directions=("I", "E")):
+    """Fact rows of a month range and directions (default: the 24 months before as_of)."""
     return M.extract_period(monthly_fact(spark, data_dir), as_of, start, end, directions)
 
 
 def trade_slice(spark, data_dir, direction="E", codes=M.FINISHED_GOODS, mode="include"):
+    """Fact rows of one direction whose code is in, or not in, a code set."""
     return M.trade_slice(monthly_fact(spark, data_dir), direction, codes, mode)
 
 
 def dataset_profile(spark, data_dir):
+    """Row count, date range, distinct codes and partners, and report coverage."""
     return M.dataset_profile(monthly_fact(spark, data_dir))
 
 
 def approx_partner_counts(spark, data_dir):
+    """Estimated distinct partners per product, direction and year."""
     return M.approx_partner_counts(monthly_fact(spark, data_dir))
 
 
 def approx_unit_value_quantiles(spark, data_dir):
+    """Approximate median and 90th percentile of import unit values per product."""
     return M.approx_unit_value_quantiles(monthly_fact(spark, data_dir))
 
 
 def conflicting_figures(spark, data_dir):
+    """Fact cells reported with more than one figure."""
     return M.conflicting_figures(monthly_fact(spark, data_dir))
 
 
 def country_label_variants(spark, data_dir):
+    """Partner labels equal up to width, compatibility forms and spacing."""
     return audit.country_label_variants(monthly_fact(spark, data_dir))
 
 
@@ -386,10 +435,12 @@ def _annual(spark, data_dir) -> AnnualBuild:
 
 
 def annual_file_periods(spark, data_dir):
+    """Year, months covered and period label of each landed workbook."""
     return _annual(spark, data_dir).periods
 
 
 def workbook_grid_scan(spark, data_dir):
+    """Workbook data rows with the partner carried down its block."""
     return _annual(spark, data_dir).grid
 
 
@@ -410,6 +461,7 @@ def partner_detail(spark, data_dir):
 
 
 def partner_annual_summary(spark, data_dir):
+    """Per year and period of the partner's rows: totals, code list, value in millions; also written as CSV."""
     summary = A.partner_annual_summary(_annual(spark, data_dir).partner_detail())
     write_report_csv(summary.orderBy("year", "period"),
                      work_path(spark, "partner_summary_csv", unique=True))
@@ -425,6 +477,7 @@ def report_csv_export(spark, data_dir):
 
 
 def country_year_pivot(spark, data_dir):
+    """Zero-filled country by year matrix of import value (long form); the wide form is written as CSV."""
     fact = annual_fact(spark, data_dir)
     long = A.country_year_matrix(fact, "value_kusd", "value_kusd")
     years = sorted(r[0] for r in fact.select("year").distinct().collect())
@@ -434,73 +487,89 @@ def country_year_pivot(spark, data_dir):
 
 
 def country_year_weight_pivot(spark, data_dir):
+    """Zero-filled country by year matrix of import weight, long form."""
     return A.country_year_matrix(annual_fact(spark, data_dir), "net_weight_mt", "weight_t")
 
 
 def year_coverage(spark, data_dir):
+    """Partial years of the annual data and the latest full year."""
     return A.year_coverage(annual_fact(spark, data_dir))
 
 
 def rank_by_year(spark, data_dir):
+    """Supplier countries ranked within each year by imported value."""
     return A.rank_by_year(annual_fact(spark, data_dir))
 
 
 def ranking_table_value(spark, data_dir, focus=A.FOCUS_COUNTRY):
+    """Per year, the three largest suppliers by value and the focus rank; also written as CSV."""
     t = A.ranking_table(annual_fact(spark, data_dir), "value_kusd", focus)
     write_report_csv(t.orderBy("year"), work_path(spark, "ranking_value_csv", unique=True))
     return t
 
 
 def ranking_table_weight(spark, data_dir, focus=A.FOCUS_COUNTRY):
+    """Per year, the three largest suppliers by weight and the focus rank; also written as CSV."""
     t = A.ranking_table(annual_fact(spark, data_dir), "net_weight_mt", focus)
     write_report_csv(t.orderBy("year"), work_path(spark, "ranking_weight_csv", unique=True))
     return t
 
 
 def featured_with_others(spark, data_dir):
+    """The ten countries leading the latest full year over all years, with Others."""
     return A.featured_with_others(annual_fact(spark, data_dir))
 
 
 def stacked_totals(spark, data_dir):
+    """Lower and upper band bounds of the featured series within each year."""
     return A.stacked_totals(featured_with_others(spark, data_dir))
 
 
 def featured_trend(spark, data_dir):
+    """The featured countries over full years, floored at one for log scales."""
     return A.featured_trend(annual_fact(spark, data_dir))
 
 
 def unit_value(spark, data_dir):
+    """Dollars per tonne by supplier and full year, with an overall ratio."""
     return A.unit_value(annual_fact(spark, data_dir))
 
 
 def annual_focus_share(spark, data_dir):
+    """The focus partner's share of the heading's imports per year."""
     return A.annual_focus_share(annual_fact(spark, data_dir))
 
 
 def annual_country_growth(spark, data_dir):
+    """Year-on-year change of each supplier's imported value."""
     return A.annual_country_growth(annual_fact(spark, data_dir))
 
 
 def annual_supplier_concentration(spark, data_dir):
+    """Partner count, largest supplier, its share and the HHI per year."""
     return A.annual_supplier_concentration(annual_fact(spark, data_dir))
 
 
 def mirror_comparison(spark, data_dir):
+    """Importer-reported imports beside the exporter's own reported exports, per full year."""
     b = _annual(spark, data_dir)
     return A.mirror_comparison(annual_fact(spark, data_dir), b.partner_detail(),
                                monthly_fact(spark, data_dir))
 
 
 def mirror_gap(spark, data_dir):
+    """The gap and ratio between importer- and exporter-reported figures, per full year."""
     return A.mirror_gap(mirror_comparison(spark, data_dir))
 
 
 def untranslated_names(spark, data_dir):
+    """Workbook partner and description names the dictionary does not translate."""
     b = _annual(spark, data_dir)
     return A.untranslated_names(b.heading_rows, A.name_dictionary(b.landing.name_map))
 
 
 def annual_year_files(spark, data_dir):
+    """Per workbook, its useful rows and value, and its year's file and month counts."""
     b = _annual(spark, data_dir)
     return A.annual_year_files(b.grid, b.periods)
 

@@ -24,6 +24,7 @@ categories).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,16 +81,22 @@ class MonthlyRefresh:
             new = new.join(done, "file_id", "left_anti")
         landing = Landing(new, self.lines, None, self.catalog, None)
         build = MonthlyBuild(landing)
-        rows = build.fact
-        stored = self.stored_fact()
-        if stored is not None:
-            years = rows.select("year").distinct()
-            prior = stored.join(F.broadcast(years), "year", "left_semi")
-            cond = [rows[c].eqNullSafe(prior[c]) for c in MONTHLY_FACT_COLUMNS]
-            rows = rows.join(prior, cond, "left_anti")
-        rows.write.mode("append").partitionBy("year").parquet(self.fact_path)
-        (build.ingest_report.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").parquet(self.status_path))
+        # The batch's decoded records feed both the fact and the status rows;
+        # kept for the batch only (lost blocks are recomputed from lineage).
+        build.tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = build.fact
+            stored = self.stored_fact()
+            if stored is not None:
+                years = rows.select("year").distinct()
+                prior = stored.join(F.broadcast(years), "year", "left_semi")
+                cond = [rows[c].eqNullSafe(prior[c]) for c in MONTHLY_FACT_COLUMNS]
+                rows = rows.join(prior, cond, "left_anti")
+            rows.write.mode("append").partitionBy("year").parquet(self.fact_path)
+            (build.ingest_report.withColumn("batch_id", F.lit(batch_id))
+             .write.mode("append").parquet(self.status_path))
+        finally:
+            build.tagged.unpersist()
 
     def run(self, arrivals: DataFrame) -> None:
         _run(arrivals.writeStream.foreachBatch(self.process), self.checkpoint)

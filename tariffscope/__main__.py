@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out and args.format == "csv":
         write_report_csv(df, args.out)
     elif args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -24,7 +24,8 @@ from .plans.monthly import MonthlyBuild
 from .schemas import ANNUAL_FACT, MONTHLY_FACT, SCAN_COLUMNS
 from .session import work_path
 from .sources.landing import Landing
-from .sources.store import load_fact, read_report_csv, write_fact, write_report_csv
+from .sources.store import (fact_sort_order, load_fact, read_report_csv, write_csv, write_fact,
+                            write_report_csv)
 
 _STORED: dict[tuple, str] = {}
 _WITH_CSV: set[tuple] = set()
@@ -76,14 +77,18 @@ def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -
         path = path or work_path(spark, "monthly_fact", unique=True)
         land = landing(spark, data_dir)
         if key not in _STORED:
-            MonthlyBuild(land).layouts.write.mode("overwrite").parquet(f"{path}/layouts")
+            MonthlyBuild(land).layouts.write.parquet(f"{path}/layouts")
             stored_layouts = spark.read.parquet(f"{path}/layouts")
             (MonthlyBuild.from_stored(land, stored_layouts).tagged
-             .write.mode("overwrite").parquet(f"{path}/tagged"))
+             .write.parquet(f"{path}/tagged"))
         build = _stored_build(spark, land, path)
-        write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
+        if key in _STORED:
+            stored = load_fact(spark, f"{path}/parquet", MONTHLY_FACT)
+            write_csv(stored.orderBy(*fact_sort_order()), f"{path}/csv")
+        else:
+            write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
         if key not in _STORED:
-            build.ingest_report.write.mode("overwrite").parquet(f"{path}/ingest_report")
+            build.ingest_report.write.parquet(f"{path}/ingest_report")
         if csv_copy:
             _WITH_CSV.add(key)
         _STORED[key] = path
@@ -114,7 +119,7 @@ def annual_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _STORED.get(key)
     if path is None:
         path = work_path(spark, "annual_fact", unique=True)
-        AnnualBuild(landing(spark, data_dir)).fact.write.mode("overwrite").parquet(path)
+        AnnualBuild(landing(spark, data_dir)).fact.write.parquet(path)
         _STORED[key] = path
     return load_fact(spark, path, ANNUAL_FACT)
 
@@ -154,7 +159,7 @@ def rejected_lines(spark, data_dir):
     """The quarantine table, written and read back."""
     rej = monthly_build(spark, data_dir).rejected
     path = work_path(spark, "rejected_lines", unique=True)
-    rej.write.mode("overwrite").parquet(path)
+    rej.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -417,7 +422,7 @@ def monthly_dashboard_tables(spark, data_dir):
     root = work_path(spark, "dashboard", unique=True)
     index = []
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        df.write.parquet(f"{root}/{name}")
         index.append((name, f"{root}/{name}"))
     idx = spark.createDataFrame(index, "table string, path string")
     counts = None

@@ -2,6 +2,9 @@
 
 * ``write_fact``: the fact as Parquet partitioned by year (partition pruning
   for period queries), plus an optional sorted CSV copy.
+
+Writers never replace existing data: a target that exists is an error, so
+callers write each run to a new folder.
 * ``load_fact``: Parquet if present, else the CSV copy, with the fixed schema.
 * ``write_report_csv``: a report as UTF-8 CSV with a byte-order mark and a
   header, as report files are delivered.
@@ -35,7 +38,7 @@ def write_fact(fact: DataFrame, path: str, csv_path: str | None = None,
     if csv_path:
         ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ordered.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        ordered.write.partitionBy(partition_by).parquet(path)
         if csv_path:
             write_csv(ordered, csv_path)
     finally:
@@ -62,7 +65,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    (out.write.mode("overwrite").option("header", True).option("quote", '"')
+    (out.write.option("header", True).option("quote", '"')
      .option("escape", '"').option("encoding", "UTF-8").csv(path))
 
 

@@ -13,8 +13,9 @@ Exactly-once without Spark state:
 * the monthly fact is appended only with rows not already stored (a
   null-safe anti join on all twelve columns; partition pruning on ``year``
   limits it to the batch's years), so a retried batch adds nothing twice;
-* the annual fact is written per batch with dynamic partition overwrite on
-  ``batch_id``, so a retried batch replaces its own output.
+* the annual fact is written per batch attempt to a new folder and counted
+  only once the attempt is logged, so a retried batch never counts twice;
+* published totals are versioned per trigger; nothing is ever deleted.
 
 Old months can arrive at any time, so no watermark is used and nothing is
 dropped as late.  Running totals are a second, stateful stream over the
@@ -24,6 +25,8 @@ categories).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +106,13 @@ class MonthlyRefresh:
 
 
 class AnnualRefresh:
-    """Keeps the stored annual fact current; each workbook is built once."""
+    """Keeps the stored annual fact current; each workbook is built once.
+
+    Each batch attempt writes its rows to a new folder, then records the
+    attempt and its files in the log; only logged attempts are read.  A
+    batch retried after a failure finds its earlier commit (and adds
+    nothing) or writes a new attempt; nothing is deleted.
+    """
 
     def __init__(self, spark: SparkSession, workbook_rows: DataFrame, name_map: DataFrame,
                  store: str):
@@ -117,25 +126,50 @@ class AnnualRefresh:
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         new = arrivals.where(F.col("path").endswith(".xlsx")).dropDuplicates(["file_id"])
         if _exists(self.spark, self.log_path):
-            done = (self.spark.read.parquet(self.log_path)
-                    .where(F.col("batch_id") != batch_id).select("file_id"))
-            new = new.join(done, "file_id", "left_anti")
+            log = self.spark.read.parquet(self.log_path)
+            if log.where(F.col("batch_id") == batch_id).limit(1).count():
+                return
+            new = new.join(log.select("file_id"), "file_id", "left_anti")
+        attempt = "a" + uuid.uuid4().hex
         build = AnnualBuild(Landing(new, None, self.workbook_rows, None, self.name_map))
-        (build.fact.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.fact_path))
-        (new.select("file_id", F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.log_path))
+        build.fact.write.parquet(f"{self.fact_path}/batch_id={batch_id}/attempt={attempt}")
+        commit = new.select("file_id", F.lit(batch_id).cast("long").alias("batch_id"),
+                            F.lit(attempt).alias("attempt"))
+        if new.limit(1).count() == 0:
+            commit = self.spark.createDataFrame(
+                [(None, batch_id, attempt)], "file_id long, batch_id long, attempt string")
+        commit.write.mode("append").parquet(self.log_path)
 
     def stored_fact(self) -> DataFrame:
         df = self.spark.read.parquet(self.fact_path)
+        committed = (self.spark.read.parquet(self.log_path)
+                     .select("batch_id", "attempt").distinct())
+        df = df.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
         return df.select(*[F.col(f.name).cast(f.dataType) for f in ANNUAL_FACT.fields])
 
     def run(self, arrivals: DataFrame) -> None:
         _run(arrivals.writeStream.foreachBatch(self.process), self.checkpoint)
 
 
+def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest published version of a table written per trigger."""
+    df = spark.read.parquet(out_path)
+    latest = df.select(F.max("batch_id")).scalar()
+    return df.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+def _publish_to(out_path: str):
+    """Write each trigger's complete result to its own version folder; a
+    retried trigger whose version exists adds nothing."""
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        target = f"{out_path}/batch_id={batch_id}"
+        if not _exists(df.sparkSession, target):
+            df.write.parquet(target)
+
+    return publish
+
+
 def run_category_totals(spark: SparkSession, fact_path: str, out_path: str,
                         checkpoint: str) -> None:
     """Running value per month, direction and category over the stored fact.
@@ -146,20 +180,14 @@ def run_category_totals(spark: SparkSession, fact_path: str, out_path: str,
     facts = spark.readStream.schema(MONTHLY_FACT).parquet(fact_path)
     totals = facts.groupBy("date", "direction", "category").agg(
         F.sum("value_kusd").cast("decimal(38,6)").alias("value_kusd"))
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_to(out_path)),
+         checkpoint)
 
 
 def run_arrivals_by_day(spark: SparkSession, arrivals: DataFrame, out_path: str,
                         checkpoint: str) -> None:
     """Files and bytes per arrival day and source, as a stateful stream."""
     counts = arrivals.groupBy(*arrival_keys()).agg(*arrival_measures())
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_to(out_path)),
+         checkpoint)
 

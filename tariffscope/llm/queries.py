@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffscope.llm import copied_passages as passages
 from tariffscope.llm import exact_dedup, mixing, packing
+from tariffscope.llm import repeated_bytes as strings
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +42,15 @@ def placed_pieces(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return placed_pieces(_table(spark, tables_dir, "documents"))
+
+
+def copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words that an earlier document has."""
+    left = passages.drop_copied_passages(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the strings of 100 bytes that occur earlier."""
+    left = strings.drop_repeated_bytes(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

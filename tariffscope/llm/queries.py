@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.llm import copied_passages as passages
-from tariffscope.llm import exact_dedup, mixing, packing
+from tariffscope.llm import exact_dedup, mixing, ngram_join, packing
 from tariffscope.llm import repeated_bytes as strings
+from tariffscope.llm import vector_links as vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,13 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the strings of 100 bytes that occur earlier."""
     left = strings.drop_repeated_bytes(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings whose cosine is at least 0.95."""
+    return vectors.similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and classes of all documents whose sets of five-word n-grams are similar by 0.8 or more."""
+    return ngram_join.similar_documents(_table(spark, tables_dir, "documents"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.llm import copied_passages as passages
-from tariffscope.llm import exact_dedup, mixing, ngram_join, packing
+from tariffscope.llm import exact_dedup, extraction, mixing, ngram_join, packing
 from tariffscope.llm import repeated_bytes as strings
 from tariffscope.llm import vector_links as vectors
 
@@ -65,3 +65,9 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and classes of all documents whose sets of five-word n-grams are similar by 0.8 or more."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.main_texts(_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.llm import copied_passages as passages
-from tariffscope.llm import exact_dedup, extraction, mixing, ngram_join, packing
+from tariffscope.llm import exact_dedup, extraction, mixing, ngram_join, packing, quality
 from tariffscope.llm import repeated_bytes as strings
 from tariffscope.llm import vector_links as vectors
 
@@ -71,3 +71,8 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.main_texts(_table(spark, tables_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of every document to be fit for training, and whether it stays."""
+    return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -225,8 +225,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     fixed = (kept.groupBy("host").agg(
         F.collect_list(F.when((F.col("n") >= SAME_ON) & (F.col("low") == F.col("high")), F.col("slot")))
         .alias("template"), F.max(F.col("low") != F.col("high")).alias("varies")).where("varies").drop("varies"))
-    content = places.join(fixed, "host", "left").select(
-        "host", "slots", _content("slots", "place", "template").alias("content"))
+    # Stored, so that its size is known: the wide texts then meet a small table where they are read.
+    content = stored(places.join(fixed, "host", "left").select(
+        "host", "slots", _content("slots", "place", "template").alias("content")), "content_slots")
     chosen = F.filter("blocks", lambda b: F.element_at("content", b["slot"] + 1))
     return (read.join(content, ["host", "slots"])
             .select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text")))

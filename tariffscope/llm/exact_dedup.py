@@ -98,7 +98,7 @@ def copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The documents that stay, with their own columns."""
-    dropped = (copy_groups(docs, counters).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped")).distinct())
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    """The documents that stay, with their own columns; one ``doc_id`` goes if no row of it is kept."""
+    dropped = (copy_groups(docs, counters).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+               .where(~F.col("kept")))
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")

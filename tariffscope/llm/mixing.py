@@ -140,9 +140,12 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), total: float = 1.5, most: fl
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each as often as it has copies, with its own columns."""
+    """The documents of the mix: each as often as it has copies, with its own columns.
+
+    Rows that repeat a ``doc_id`` are all taken as often as the one with the most copies.
+    """
     copies = (mix_sources(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id"))
               .agg(F.max("copies").alias("_copies")))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    return (rows.join(copies, F.col("id").eqNullSafe(F.col("_id")))
+            .select(F.inline(F.array_repeat("row", F.col("_copies")))))

@@ -167,6 +167,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """One document of each class, with its own columns."""
-    dropped = similar_documents(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    """One document of each class, with its own columns; rows without a ``doc_id`` stay."""
+    dropped = (similar_documents(docs, **options).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+               .where("doc_id is not null and not kept"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

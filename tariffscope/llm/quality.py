@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -248,23 +248,23 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Known, np.ndarray]:
         np.array([unfit[v] for v in votes.tolist()]))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with ``quality``, their probability of being fit."""
+def text_quality(docs: DataFrame, labels: DataFrame) -> Column:
+    """The probability of a document to be fit, as a column for ``docs``."""
     known, weights = fit(docs, labels)
 
     @F.pandas_udf(T.DoubleType())
     def quality(text: pd.Series) -> pd.Series:
         return pd.Series(fitness(pa.array(text, pa.string(), from_pandas=True), known, weights))
 
-    return docs.withColumn("quality", quality(F.col("text").cast("string")))
+    return quality(docs["text"].cast("string"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """``doc_id``, ``quality`` and ``kept`` of every document."""
-    return (with_quality(docs.select(F.col("doc_id").cast("long"), "text"), labels)
-            .select("doc_id", "quality", (F.col("quality") >= least).alias("kept")))
+    return (docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_quality(docs, labels).alias("quality"))
+            .withColumn("kept", F.col("quality") >= least))
 
 
 def drop_unfit(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that are fit for training, with their own columns."""
-    return with_quality(docs, labels).where(F.col("quality") >= least).select(*docs.columns)
+    return docs.where(text_quality(docs, labels) >= least)

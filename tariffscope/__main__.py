@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m tariffscope <job> <tables_dir> [--out PATH] [--format parquet|csv] [--show N]
+    python -m tariffscope <job> <tables_dir> [--files FOLDER] [--out PATH] [--format parquet|csv] [--show N]
 
 ``<job>`` is a function of ``tariffscope.jobs`` (``python -m tariffscope
 --list`` prints them).  With ``--out`` the result is written there, else
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tariffscope")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("--files", help="folder of raw files, for jobs that read one")
     parser.add_argument("--out")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=20)
@@ -43,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.tables_dir:
         parser.error("give a job from --list and a tables folder")
     spark = local_session(args.cores)
-    df = getattr(jobs, args.job)(spark, args.tables_dir)
+    options = {"files": args.files} if args.files else {}
+    df = getattr(jobs, args.job)(spark, args.tables_dir, **options)
     if args.out and args.format == "csv":
         write_report_csv(df, args.out)
     elif args.out:

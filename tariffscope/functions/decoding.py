@@ -41,10 +41,25 @@ TRAITS_TYPE = T.StructType([
 ])
 
 
+# Stands for a carriage return while a line is split; no decoded text holds it.
+_RETURN = "\udc0d"
+
+
 def _is_header(text: str) -> bool:
     return text.count(",") >= 3 and any(k in text for k in HEADER_KEYWORDS)
 
 
+def _strict_mask(raw: bytes) -> int:
+    mask = 0
+    for name, bit in _STRICT:
+        try:
+            raw.decode(name)
+        except UnicodeDecodeError:
+            continue
+        mask |= bit
+    return mask
+
+
 def _traits(raw: bytes) -> tuple[int, int]:
     strict = 0
     header = 0
@@ -61,6 +76,12 @@ def _traits(raw: bytes) -> tuple[int, int]:
     return strict, header
 
 
+@F.pandas_udf(T.IntegerType())
+def _line_encodings(lines: pd.Series) -> pd.Series:
+    """Per line: which encodings decode it strictly."""
+    return pd.Series([_strict_mask(b) if b is not None else 7 for b in lines], dtype="int32")
+
+
 @F.pandas_udf(TRAITS_TYPE)
 def _line_traits(lines: pd.Series) -> pd.DataFrame:
     """Per line: which encodings decode it strictly, and under which
@@ -83,12 +104,15 @@ def decode_line(raw: bytes | None, encoding: str, first: bool) -> str | None:
 def split_record(text: str | None) -> list | None:
     """One CSV record with double-quote quoting; empty cells become null.
 
-    A blank line (white space only) gives null: it is not a record.
+    A blank line (white space only) gives null: it is not a record.  Cells
+    have any length, and a carriage return inside one is part of its text.
     """
     if text is None or not text.strip():
         return None
-    row = next(csv.reader([text]), [])
-    return [c if c != "" else None for c in row]
+    csv.field_size_limit(sys.maxsize)
+    text = text.rstrip("\r\n")
+    row = next(csv.reader([text.replace("\r", _RETURN)]), [])
+    return [c.replace(_RETURN, "\r") if c != "" else None for c in row]
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -103,6 +127,7 @@ def _decode_record(lines: pd.Series, encodings: pd.Series, line_nos: pd.Series)
 # Marked non-deterministic only so that the optimizer evaluates each once:
 # a deterministic UDF may be copied into pushed-down filters and run twice.
 line_traits = _line_traits.asNondeterministic()
+line_encodings = _line_encodings.asNondeterministic()
 decode_record = _decode_record.asNondeterministic()
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

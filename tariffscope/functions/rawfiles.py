@@ -14,6 +14,7 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -90,18 +91,24 @@ def read_workbook(data: bytes):
                 row.clear()
 
 
+# Sheet number of the row that stands for a workbook that can't be read.
+UNREADABLE = -1
 WORKBOOK_ROWS = "file_id long, sheet int, row_no int, cells array<string>"
 
 
 def workbook_batches(batches):
-    """``mapInPandas`` body: workbook files to workbook rows."""
+    """``mapInPandas`` body: workbook files to workbook rows.
+
+    A file that can't be read gives one row of sheet -1 with the reason.
+    """
     for pdf in batches:
         out = []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
             try:
-                out.extend((fid, s, r, c) for s, r, c in read_workbook(content))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError):
-                continue
+                out.extend([(fid, s, r, c) for s, r, c in read_workbook(content)])
+            except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError,
+                    TypeError, AttributeError) as error:
+                out.append((fid, UNREADABLE, 0, [f"{type(error).__name__}: {error}"]))
         yield pd.DataFrame(out, columns=["file_id", "sheet", "row_no", "cells"])
 
 

@@ -10,7 +10,6 @@ actions by nature.
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,8 @@ from .plans.annual import AnnualBuild
 from .plans.monthly import MonthlyBuild
 from .schemas import ANNUAL_FACT, MONTHLY_FACT, SCAN_COLUMNS
 from .session import work_path
-from .sources.landing import Landing
+from .sources.folder import landing_from_folder
+from .sources.landing import Landing, read_table
 from .sources.store import (fact_sort_order, load_fact, read_report_csv, write_csv, write_fact,
                             write_report_csv)
 
@@ -48,15 +48,14 @@ def prepare(spark: SparkSession) -> None:
 
 
 def _key(spark: SparkSession, kind: str, data_dir: str) -> tuple:
+    """Identifies a stored fact by its folder and the state of the tables there."""
     stamp = []
     for t in ("landing_files", "extract_lines", "workbook_rows", "hs_catalog", "name_map"):
-        p = os.path.join(data_dir, f"{t}.parquet")
-        try:
-            st = os.stat(p)
-            stamp.append((st.st_mtime_ns, st.st_size))
-        except OSError:
-            stamp.append(None)
-    return (id(spark.sparkContext), kind, os.path.abspath(data_dir), tuple(stamp))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.getFileStatus(path) if fs.exists(path) else None
+        stamp.append(found and (found.getModificationTime(), found.getLen()))
+    return (id(spark.sparkContext), kind, data_dir.rstrip("/"), tuple(stamp))
 
 
 def landing(spark: SparkSession, data_dir: str) -> Landing:
@@ -150,6 +149,20 @@ def monthly_fact_build(spark, data_dir):
     return load_fact(spark, f"{path}/parquet", MONTHLY_FACT)
 
 
+def monthly_fact_from_files(spark, data_dir, files=None):
+    """Build and store the monthly fact from a folder of raw CSV files, and return the stored fact.
+
+    ``files`` is that folder, by default ``data_dir``, which holds the
+    product catalogue and the dictionary of names.
+    """
+    prepare(spark)
+    land = landing_from_folder(spark, files or data_dir, read_table(spark, data_dir, "hs_catalog"),
+                               read_table(spark, data_dir, "name_map"))
+    path = work_path(spark, "monthly_fact", unique=True)
+    write_fact(MonthlyBuild(land).fact, f"{path}/parquet", f"{path}/csv")
+    return load_fact(spark, f"{path}/parquet", MONTHLY_FACT, f"{path}/csv")
+
+
 def monthly_ingest_report(spark, data_dir):
     """Per landed CSV file: encoding, header line, records, rows kept, bad periods and status."""
     return spark.read.parquet(f"{_store_monthly(spark, data_dir)}/ingest_report")

@@ -140,7 +140,9 @@ def country_year_matrix(fact: DataFrame, measure: str = "value_kusd",
     sums = fact.groupBy("country", "year").agg(total(measure).alias(out))
     grid = fact.select("country").distinct().select(
         "country", F.explode(_years(fact)).alias("year"))
-    return (grid.join(sums, ["country", "year"], "left")
+    sums = sums.toDF("_country", "_year", out)
+    same = F.col("country").eqNullSafe(F.col("_country")) & (F.col("year") == F.col("_year"))
+    return (grid.join(sums, same, "left")
             .select("country", F.col("year").cast("int").alias("year"),
                     F.coalesce(out, F.lit(0)).cast(SUM_TYPE).alias(out)))
 
@@ -195,9 +197,10 @@ def ranking_table(fact: DataFrame, measure: str = "value_kusd",
 
 def featured_countries(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` countries leading the latest full year, absent countries
-    counted 0 (so a country without trade that year can be featured)."""
+    counted 0 (so a country without trade that year can be featured).
+    Rows without a country belong to no series of their own."""
     latest = _latest_full_year(fact)
-    per = fact.groupBy("country").agg(
+    per = fact.where(F.col("country").isNotNull()).groupBy("country").agg(
         total("value_kusd", F.col("year") == latest).alias("v"))
     per = per.where(latest.isNotNull())
     best = per.orderBy(F.col("v").desc(), F.col("country").asc()).limit(n)
@@ -282,9 +285,10 @@ def annual_focus_share(fact: DataFrame, focus: str = FOCUS_COUNTRY) -> DataFrame
 
 def annual_country_growth(fact: DataFrame) -> DataFrame:
     cur = fact.groupBy("country", "year").agg(total("value_kusd").alias("value_kusd"))
-    prev = cur.select("country", (F.col("year") + 1).alias("year"),
+    prev = cur.select(F.col("country").alias("_country"), (F.col("year") + 1).alias("_year"),
                       F.col("value_kusd").alias("prior_kusd"))
-    out = cur.join(prev, ["country", "year"], "left")
+    out = cur.join(prev, F.col("country").eqNullSafe(F.col("_country"))
+                   & (F.col("year") == F.col("_year")), "left")
     return out.select("country", F.col("year").cast("int").alias("year"), "value_kusd",
                       "prior_kusd",
                       (F.col("value_kusd") - F.col("prior_kusd")).cast(SUM_TYPE)

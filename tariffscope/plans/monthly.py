@@ -63,7 +63,7 @@ class MonthlyBuild:
         """Lines of the monthly files, spread over the cores once and shared
         by the layout and record stages (one scan, one exchange)."""
         return spread(self.landing.lines.join(
-            self.csv_files.select("file_id"), "file_id", "left_semi"))
+            self.csv_files.select("file_id"), "file_id", "left_semi"), self.landing.lines)
 
     @cached_property
     def layouts(self) -> DataFrame:

@@ -198,30 +198,53 @@ def top_destination_kpi(fact: DataFrame) -> DataFrame:
     return agg.orderBy(F.col("value_kusd").desc(), F.col("country").asc()).limit(1)
 
 
+def _headline(fact: DataFrame) -> DataFrame:
+    """The headline figures and ``top_kusd``, from one pass over the last twelve months."""
+    anchor = latest_date(fact)
+
+    def since(months):
+        return F.col("date") >= F.add_months(anchor, -(months - 1))
+
+    imports, packs = F.col("direction") == IMPORT, F.col("hs6") == LI_ION_PACKS
+    exports = F.col("direction") == EXPORT
+    sold = exports & F.col("hs6").isin(FINISHED_GOODS) & F.col("country").isNotNull()
+    per_country = trailing(fact, anchor).groupBy("country").agg(
+        F.count_if(sold & since(6)).alias("n"),
+        total("value_kusd", sold & since(3)).alias("recent"),
+        total("value_kusd", sold & since(6) & ~since(3)).alias("prior"),
+        total("value_kusd", sold).alias("sold"),
+        total("value_kusd", imports & ~packs).alias("material"),
+        total("value_kusd", imports).alias("imports"),
+        total("value_kusd", imports & packs).alias("packs_in"),
+        total("value_kusd", exports & packs).alias("packs_out"),
+    ).withColumn("change", (F.col("recent") - F.col("prior")).cast(SUM_TYPE))
+    by_change = F.when(F.col("n") > 0, F.struct(-F.col("change"), F.col("country")))
+    by_sold = F.when(F.col("sold") != 0, F.struct(-F.col("sold"), F.col("country")))
+
+    def summed(c):
+        return F.sum(c).cast(SUM_TYPE).alias(c)
+
+    one = per_country.agg(
+        F.min_by("country", by_change).alias("growth_country"),
+        F.min_by("change", by_change).alias("growth_kusd"),
+        F.min_by("country", by_sold).alias("top_country"),
+        F.min_by("sold", by_sold).alias("top_kusd"),
+        *[summed(c) for c in ("material", "imports", "packs_in", "packs_out")])
+
+    def billions(c):
+        return F.when(F.col(c) != 0, scaled(c, 1e6))
+
+    return one.select(
+        "growth_country", "growth_kusd", billions("material").alias("material_busd"),
+        pct("material", "imports").alias("material_share_pct"),
+        billions("packs_in").alias("pack_imports_busd"), billions("packs_out").alias("pack_exports_busd"),
+        "top_country", billions("top_kusd").alias("top_busd"), "top_kusd")
+
+
 def headline_kpis(fact: DataFrame) -> DataFrame:
-    """One headline record; every figure is null where its source has no
-    row or a zero total.  The parts are scalar subqueries of one-row (or
-    empty) plans, so the record exists even for an empty fact."""
-    spark = fact.sparkSession
-    growth = quarter_growth_leader(fact)
-    mat = material_import_kpis(fact)
-    flow = product_flow_kpis(fact)
-    top = top_destination_kpi(fact)
-
-    def nz(c):
-        return F.when(c != 0, c)
-
-    return spark.range(1).select(
-        growth.select("country").scalar().alias("growth_country"),
-        growth.select("change_kusd").scalar().alias("growth_kusd"),
-        mat.select(F.when(F.col("total_kusd") != 0, F.col("material_busd"))).scalar()
-        .alias("material_busd"),
-        mat.select("share_pct").scalar().alias("material_share_pct"),
-        flow.select(nz(F.col("imports_busd"))).scalar().alias("pack_imports_busd"),
-        flow.select(nz(F.col("exports_busd"))).scalar().alias("pack_exports_busd"),
-        top.select("country").scalar().alias("top_country"),
-        top.select(scaled("value_kusd", 1e6)).scalar().alias("top_busd"),
-    )
+    """One headline record, also for an empty fact; every figure is null where
+    its source has no row or a zero total."""
+    return _headline(fact).drop("top_kusd")
 
 
 def labelled_headline_kpis(fact: DataFrame) -> DataFrame:
@@ -229,7 +252,7 @@ def labelled_headline_kpis(fact: DataFrame) -> DataFrame:
     (``+1.2M USD``), the top destination in truncated thousands
     (``12,345K``), billions with 2 decimals, shares with 1, and ``—``
     where there is no figure."""
-    k = headline_kpis(fact)
+    k = _headline(fact)
     focus = material_focus_share(fact).select("share_pct").scalar()
     dash = F.lit("—")
 
@@ -239,7 +262,7 @@ def labelled_headline_kpis(fact: DataFrame) -> DataFrame:
     g = F.col("growth_kusd").cast("double") / 1000.0
     growth = F.when(F.col("growth_kusd") >= 0, F.concat(F.lit("+"), F.format_number(g, 1))
                     ).otherwise(F.format_number(g, 1))
-    top_k = F.format_number((F.col("top_busd") * 1e6).cast("long"), 0)
+    top_k = F.format_number(F.col("top_kusd").cast("long"), 0)
     return k.select(
         text(F.col("growth_country")).alias("growth_country"),
         text(F.concat(growth, F.lit("M USD"))).alias("growth_text"),

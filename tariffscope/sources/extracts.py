@@ -2,11 +2,10 @@
 
 The scan runs in three steps, none of which gathers a file into one task:
 
-1. Each raw line gets two bit masks on executors (``line_traits``): the
-   encodings that decode it strictly, and the decodings under which it is a
-   header candidate.  One grouped aggregate per file (partial aggregation on
-   the map side) combines them into the file's encoding and header line
-   number; the header bytes come from the few candidate lines only.
+1. Each raw line gets a bit mask of the encodings that decode it strictly.
+   One grouped aggregate per file (partial aggregation on the map side)
+   combines them into the file's encoding; the header line comes from the
+   few lines that can be one.
 2. The per-file table (one small row per file) is joined back to the lines;
    adaptive execution broadcasts it when small and splits skewed files when
    not.  Data lines after the header are decoded and split into cells.
@@ -80,22 +79,20 @@ def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``landing_files`` rows.  A file with no lines decodes as cp950 and has an
     empty header.
 
-    Two per-file aggregates: integers over all lines (a hash aggregate with
+    Two per-file aggregates: encodings over all lines (a hash aggregate with
     map-side partial aggregation, no sort of the raw lines), and the header
-    bytes over the few lines that can be a header, which a JVM byte filter
-    selects before the trait UDF sees them.
+    over the few lines that can be one, which a JVM byte filter selects
+    before the trait UDF sees them.
     """
-    traits = lines.select("file_id", "line_no",
-                          decoding.line_traits(F.col("line")).alias("t"))
-    aggs = [F.bit_and("t.strict_mask").alias("strict_mask")]
     byte_aggs = [F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line0")]
     for name, bit in decoding._HEADER_BITS.items():
         if name == "utf-8":
             continue
         cond = _bit(F.col("t.header_mask"), bit)
-        aggs.append(F.min(F.when(cond, F.col("line_no"))).alias(f"hl_{bit}"))
+        byte_aggs.append(F.min(F.when(cond, F.col("line_no"))).alias(f"hl_{bit}"))
         byte_aggs.append(F.min_by("line", F.when(cond, F.col("line_no"))).alias(f"hb_{bit}"))
-    per_file = traits.groupBy("file_id").agg(*aggs)
+    per_file = (lines.select("file_id", decoding.line_encodings(F.col("line")).alias("mask"))
+                .groupBy("file_id").agg(F.bit_and("mask").alias("strict_mask")))
     candidates = (lines.where(maybe_header(F.col("line"), F.col("line_no")))
                   .select("file_id", "line_no", "line",
                           decoding.line_traits(F.col("line")).alias("t"))
@@ -145,15 +142,16 @@ def _map_header(layouts: DataFrame) -> DataFrame:
     return out.withColumn("present", present)
 
 
-def spread(lines: DataFrame) -> DataFrame:
+def spread(lines: DataFrame, scanned: DataFrame) -> DataFrame:
     """Spread an under-partitioned line scan over all cores before the
     Python decoding, round-robin (never by file, so a large file is split).
 
-    A scan already split into at least as many partitions as there are
-    cores is left as it is, which is the case for large inputs.
+    When ``scanned``, the table that ``lines`` come from, is read in at least
+    as many partitions as there are cores, nothing is moved, which is the case
+    for large inputs.  Counting the partitions of a plain scan runs no job.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    if scanned.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
     return lines
 
@@ -168,7 +166,7 @@ def scan_monthly(lines: DataFrame, files: DataFrame, layouts: DataFrame | None =
     """
     monthly = files.where(F.col("path").endswith(".csv"))
     csv_lines = lines if prepared else spread(
-        lines.join(monthly.select("file_id"), "file_id", "left_semi"))
+        lines.join(monthly.select("file_id"), "file_id", "left_semi"), lines)
     if layouts is None:
         layouts = file_layouts(csv_lines, monthly)
     keep = ["file_id", "path", "encoding", "header_line", "present"] + [

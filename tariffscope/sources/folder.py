@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rawfiles import WORKBOOK_ROWS, split_lines, workbook_batches
+from ..functions.rawfiles import UNREADABLE, WORKBOOK_ROWS, split_lines, workbook_batches
 from .landing import Landing
 
 
@@ -40,3 +40,10 @@ def landing_from_folder(spark: SparkSession, folder: str, catalog: DataFrame,
     books = (files.where(F.col("path").endswith(".xlsx")).select("file_id", "content")
              .mapInPandas(workbook_batches, WORKBOOK_ROWS))
     return Landing(meta, lines, books, catalog, name_map)
+
+
+def unreadable_workbooks(landing: Landing) -> DataFrame:
+    """``file_id``, ``path`` and ``reason`` of the workbooks that can't be read."""
+    return (landing.workbook_rows.where(F.col("sheet") == UNREADABLE)
+            .select("file_id", F.element_at("cells", 1).alias("reason"))
+            .join(landing.files, "file_id").select("file_id", "path", "reason"))

@@ -12,7 +12,7 @@ callers write each run to a new folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,36 +26,32 @@ def fact_sort_order(cols=("date", "direction", "hs6", "country")):
 
 def write_fact(fact: DataFrame, path: str, csv_path: str | None = None,
                partition_by: str = "year") -> None:
-    """Overwrite the stored fact, partitioned by ``partition_by``.
+    """Write the fact, partitioned by ``partition_by``.
 
     Rows are range-partitioned and sorted by date, direction, code and
     partner (nulls last): a year holding much of the data is spread over
-    many tasks, each task writes into few year folders, and the same sorted
-    plan, persisted once, also yields the globally sorted CSV copy.
+    many tasks, and each task writes into few year folders.  The globally
+    sorted CSV copy is made from the stored rows.
     """
     order = fact_sort_order()
     ordered = fact.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.partitionBy(partition_by).parquet(path)
     if csv_path:
-        ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ordered.write.partitionBy(partition_by).parquet(path)
-        if csv_path:
-            write_csv(ordered, csv_path)
-    finally:
-        if csv_path:
-            ordered.unpersist()
+        write_csv(load_fact(fact.sparkSession, path, fact.schema).orderBy(*order), csv_path)
 
 
 def load_fact(spark: SparkSession, path: str, schema: T.StructType,
               csv_path: str | None = None) -> DataFrame:
-    """Read the stored fact with its fixed schema."""
+    """Read the stored fact, which may have no rows yet, with its fixed schema.
+
+    Where there is no Parquet folder, the CSV copy is read, if given.
+    """
     try:
-        df = spark.read.parquet(path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    except Exception:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException:
         if not csv_path:
             raise
-        return spark.read.schema(schema).option("header", True).csv(csv_path)
+        return spark.read.schema(schema).option("header", True).option("escape", '"').csv(csv_path)
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
@@ -66,7 +62,8 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
     (out.write.option("header", True).option("quote", '"')
-     .option("escape", '"').option("encoding", "UTF-8").csv(path))
+     .option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:

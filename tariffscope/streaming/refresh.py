@@ -25,6 +25,7 @@ categories).
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -109,9 +110,9 @@ class AnnualRefresh:
     """Keeps the stored annual fact current; each workbook is built once.
 
     Each batch attempt writes its rows to a new folder, then records the
-    attempt and its files in the log; only logged attempts are read.  A
-    batch retried after a failure finds its earlier commit (and adds
-    nothing) or writes a new attempt; nothing is deleted.
+    attempt and its files in the log; only logged attempts are read.  Files
+    in the log are never added again, whatever batch brings them, so retried
+    batches and a new checkpoint are safe; nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, workbook_rows: DataFrame, name_map: DataFrame,
@@ -127,9 +128,9 @@ class AnnualRefresh:
         new = arrivals.where(F.col("path").endswith(".xlsx")).dropDuplicates(["file_id"])
         if _exists(self.spark, self.log_path):
             log = self.spark.read.parquet(self.log_path)
-            if log.where(F.col("batch_id") == batch_id).limit(1).count():
-                return
             new = new.join(log.select("file_id"), "file_id", "left_anti")
+            if new.isEmpty():
+                return
         attempt = "a" + uuid.uuid4().hex
         build = AnnualBuild(Landing(new, None, self.workbook_rows, None, self.name_map))
         build.fact.write.parquet(f"{self.fact_path}/batch_id={batch_id}/attempt={attempt}")
@@ -144,7 +145,7 @@ class AnnualRefresh:
         df = self.spark.read.parquet(self.fact_path)
         committed = (self.spark.read.parquet(self.log_path)
                      .select("batch_id", "attempt").distinct())
-        df = df.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
+        df = df.join(committed, ["batch_id", "attempt"], "left_semi")
         return df.select(*[F.col(f.name).cast(f.dataType) for f in ANNUAL_FACT.fields])
 
     def run(self, arrivals: DataFrame) -> None:
@@ -154,18 +155,16 @@ class AnnualRefresh:
 def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest published version of a table written per trigger."""
     df = spark.read.parquet(out_path)
-    latest = df.select(F.max("batch_id")).scalar()
-    return df.where(F.col("batch_id") == latest).drop("batch_id")
+    latest = df.select(F.max("version")).scalar()
+    return df.where(F.col("version") == latest).drop("version")
 
 
 def _publish_to(out_path: str):
-    """Write each trigger's complete result to its own version folder; a
-    retried trigger whose version exists adds nothing."""
+    """Write each trigger's complete result to its own version folder, named
+    by time, so that the latest counts after a retry or with a new checkpoint."""
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        target = f"{out_path}/batch_id={batch_id}"
-        if not _exists(df.sparkSession, target):
-            df.write.parquet(target)
+        df.write.parquet(f"{out_path}/version={time.time_ns()}")
 
     return publish
 

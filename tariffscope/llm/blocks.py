@@ -11,12 +11,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Members of one block.
 BLOCK = 512
 UNIT = ["group", "low", "high"]
+#: Parts into which a group is dealt when its rows get a value of the whole group.
+PARTS = 256
+
+
+def with_group_value(rows: DataFrame, group: str, member: str, part: Column, whole: Column, name: str) -> DataFrame:
+    """Add a value of each group, such as its size, to its rows as ``name``.
+
+    ``part`` aggregates the rows of one part of a group, and ``whole`` the
+    ``_value`` of all its parts.  Rows are shuffled by part, so no task gets
+    all rows of a large group.
+    """
+    keys = [group, "_part"]
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(member), F.lit(PARTS)))
+    values = (rows.groupBy(*keys).agg(part.alias("_value"))
+              .select(*keys, whole.over(Window.partitionBy(group)).alias(name)))
+    return rows.join(values, keys).drop("_part")
 
 
 def paired_blocks(members: DataFrame, member: str, size: int = BLOCK) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffscope.llm.blocks import with_group_value
 from tariffscope.llm.store import stored
 
 
@@ -15,8 +16,8 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 
 def _to_smallest(neighbours: DataFrame) -> DataFrame:
     """Each row of ``neighbours`` with the smallest id among its node and all its neighbours."""
-    lowest = neighbours.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_b"))
-    return neighbours.join(lowest, F.col("a") == F.col("_a")).withColumn("m", F.least("a", "_b"))
+    return (with_group_value(neighbours, "a", "b", F.min("b"), F.min("_value"), "lowest")
+            .withColumn("m", F.least("a", "lowest")))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffscope.llm import rolling
-from tariffscope.llm.blocks import gathered, meeting, paired_blocks, smallest_linked, units
+from tariffscope.llm.blocks import gathered, meeting, paired_blocks, smallest_linked, units, with_group_value
 from tariffscope.llm.components import components
 from tariffscope.llm.store import stored
 
@@ -148,8 +148,8 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
     shared = (banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
               .where("n > 1").select("band", "b"))
     groups = components(banded.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = (groups.join(sizes, "component").join(distinct, F.col("node") == F.col("doc_id"))
+    sized = with_group_value(groups, "component", "node", F.count("*"), F.sum("_value"), "n")
+    members = (sized.join(distinct, F.col("node") == F.col("doc_id"))
                .select(F.col("node").alias("_id"), F.col("component").alias("group"), "n", "copies"))
     compared = stored(gathered(paired_blocks(
         rows.join(members, F.col("doc_id") == F.col("_id")).drop("_id")

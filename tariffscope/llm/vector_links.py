@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffscope.llm.blocks import gathered, meeting, paired_blocks, smallest_linked, units
+from tariffscope.llm.blocks import gathered, meeting, paired_blocks, smallest_linked, units, with_group_value
 from tariffscope.llm.components import components
 from tariffscope.llm.rolling import mixed
 from tariffscope.llm.store import stored
@@ -131,8 +131,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, seed: int = 8)
     met = paired_blocks(cells.select("group", "vec_id").join(shared, "group"), "vec_id").join(distinct, "vec_id")
     found = components(gathered(met).mapInArrow(compared, result).select("a", "b"))
 
-    sizes = found.groupBy("component").agg(F.count("*").alias("n"))
-    members = (found.join(sizes, "component")
+    members = (with_group_value(found, "component", "node", F.count("*"), F.sum("_value"), "n")
                .select(F.col("node").alias("vec_id"), F.col("component").alias("group"), "n"))
     counted = (gathered(paired_blocks(members, "vec_id").join(distinct, "vec_id"))
                .mapInArrow(compared, result).groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")))

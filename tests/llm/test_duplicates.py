@@ -8,6 +8,7 @@ import pytest
 
 from tariffscope.llm import copied_passages, exact_dedup, ngram_join, repeated_bytes, vector_links
 from tariffscope.llm.blocks import paired_blocks
+from tariffscope.llm.components import components
 
 from .rows import documents, odd_texts, words
 
@@ -132,3 +133,10 @@ def test_each_pair_of_a_large_group_meets_once(spark):
     met = [tuple(sorted((a, b))) for (low, high), rows in units.items() for k, (a, s) in enumerate(rows)
            for b, t in rows[k + 1:] if low == high or s != t]
     assert len(met) == len(set(met)) == 100 * 99 // 2
+
+
+def test_components_of_a_hub_and_a_chain(spark):
+    edges = [(0, k) for k in range(1, 400)] + [(k, k + 1) for k in range(1000, 1040)] + [(7, 7), (2001, 2000)]
+    found = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    want = {k: 0 for k in range(400)} | {k: 1000 for k in range(1000, 1041)} | {2000: 2000, 2001: 2000}
+    assert len(found) == len(want) and {r.node: r.component for r in found} == want

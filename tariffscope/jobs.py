@@ -118,7 +118,7 @@ def annual_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _STORED.get(key)
     if path is None:
         path = work_path(spark, "annual_fact", unique=True)
-        AnnualBuild(landing(spark, data_dir)).fact.write.parquet(path)
+        _annual(spark, data_dir).fact.write.parquet(path)
         _STORED[key] = path
     return load_fact(spark, path, ANNUAL_FACT)
 
@@ -189,7 +189,7 @@ def fact_as_of(spark, data_dir, as_of=DEFAULT_SNAPSHOT):
 
 def repeated_records(spark, data_dir):
     """Clean fact rows that arrived more than once, with copy and file counts."""
-    return audit.repeated_records(monthly_build(spark, data_dir).candidates)
+    return audit.repeated_records(monthly_build(spark, data_dir))
 
 
 def late_arrivals(spark, data_dir):
@@ -449,12 +449,28 @@ def monthly_dashboard_tables(spark, data_dir):
 # ------------------------------------------------------------ annual
 
 def _annual(spark, data_dir) -> AnnualBuild:
-    return AnnualBuild(landing(spark, data_dir))
+    """The annual build of a folder over its workbook grid, which is stored on first use."""
+    land, key = landing(spark, data_dir), _key(spark, "workbook_grid", data_dir)
+    grid = AnnualBuild(land).grid
+    if key not in _STORED:
+        path = work_path(spark, "workbook_grid", unique=True)
+        grid.write.parquet(path)
+        _STORED[key] = path
+    return AnnualBuild(land, stored_grid=spark.read.schema(grid.schema).parquet(_STORED[key]))
+
+
+def _delivered(report: DataFrame, name: str, *order: str) -> DataFrame:
+    """Store a report, write it as a CSV report sorted by ``order``, and return the stored rows."""
+    path = work_path(report.sparkSession, name, unique=True)
+    report.write.parquet(f"{path}/rows")
+    rows = report.sparkSession.read.schema(report.schema).parquet(f"{path}/rows")
+    write_report_csv(rows.orderBy(*order), f"{path}/csv")
+    return rows
 
 
 def annual_file_periods(spark, data_dir):
     """Year, months covered and period label of each landed workbook."""
-    return _annual(spark, data_dir).periods
+    return AnnualBuild(landing(spark, data_dir)).periods
 
 
 def workbook_grid_scan(spark, data_dir):
@@ -472,18 +488,13 @@ def annual_fact_build(spark, data_dir):
 
 def partner_detail(spark, data_dir):
     """The partner extract, also written as a sorted CSV report."""
-    detail = _annual(spark, data_dir).partner_detail()
-    write_report_csv(detail.orderBy("year", "hs_code"),
-                     work_path(spark, "partner_detail_csv", unique=True))
-    return detail
+    return _delivered(_annual(spark, data_dir).partner_detail(), "partner_detail", "year", "hs_code")
 
 
 def partner_annual_summary(spark, data_dir):
     """Per year and period of the partner's rows: totals, code list, value in millions; also written as CSV."""
     summary = A.partner_annual_summary(_annual(spark, data_dir).partner_detail())
-    write_report_csv(summary.orderBy("year", "period"),
-                     work_path(spark, "partner_summary_csv", unique=True))
-    return summary
+    return _delivered(summary, "partner_summary", "year", "period")
 
 
 def report_csv_export(spark, data_dir):
@@ -521,16 +532,12 @@ def rank_by_year(spark, data_dir):
 
 def ranking_table_value(spark, data_dir, focus=A.FOCUS_COUNTRY):
     """Per year, the three largest suppliers by value and the focus rank; also written as CSV."""
-    t = A.ranking_table(annual_fact(spark, data_dir), "value_kusd", focus)
-    write_report_csv(t.orderBy("year"), work_path(spark, "ranking_value_csv", unique=True))
-    return t
+    return _delivered(A.ranking_table(annual_fact(spark, data_dir), "value_kusd", focus), "ranking_value", "year")
 
 
 def ranking_table_weight(spark, data_dir, focus=A.FOCUS_COUNTRY):
     """Per year, the three largest suppliers by weight and the focus rank; also written as CSV."""
-    t = A.ranking_table(annual_fact(spark, data_dir), "net_weight_mt", focus)
-    write_report_csv(t.orderBy("year"), work_path(spark, "ranking_weight_csv", unique=True))
-    return t
+    return _delivered(A.ranking_table(annual_fact(spark, data_dir), "net_weight_mt", focus), "ranking_weight", "year")
 
 
 def featured_with_others(spark, data_dir):

@@ -61,9 +61,10 @@ def amount(col, keep_null: bool) -> F.Column:
 class AnnualBuild:
     """Lazy plans of the annual pipeline over a landing."""
 
-    def __init__(self, landing: Landing, prefix: str = HEADING):
+    def __init__(self, landing: Landing, prefix: str = HEADING, stored_grid: DataFrame | None = None):
         self.landing = landing
         self.prefix = prefix
+        self.stored_grid = stored_grid
 
     @cached_property
     def periods(self) -> DataFrame:
@@ -71,6 +72,9 @@ class AnnualBuild:
 
     @cached_property
     def grid(self) -> DataFrame:
+        """Workbook rows with their partner, from the stored grid if there is one."""
+        if self.stored_grid is not None:
+            return self.stored_grid
         return grid_scan(self.landing.workbook_rows, self.periods)
 
     @cached_property
@@ -364,10 +368,11 @@ def annual_year_files(grid: DataFrame, periods: DataFrame, prefix: str = HEADING
     per = useful.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),
         total(F.coalesce(v, F.lit(0))).alias("value_kusd"))
-    yw = Window.partitionBy("year")
+    years = periods.groupBy(F.col("year").alias("_year")).agg(
+        F.count(F.lit(1)).alias("files_in_year"), F.sum("months").cast("long").alias("months_in_year"))
     return (periods.join(per, "file_id", "left")
+            .join(years, F.col("year").eqNullSafe(F.col("_year")))
             .select("file_id", "path", "year", "months", "label",
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                     F.coalesce("value_kusd", F.lit(0)).cast(SUM_TYPE).alias("value_kusd"),
-                    F.count(F.lit(1)).over(yw).alias("files_in_year"),
-                    F.sum("months").over(yw).cast("long").alias("months_in_year")))
+                    "files_in_year", "months_in_year"))

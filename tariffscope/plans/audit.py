@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import utrim
 from ..functions.unicode import nfkc
-from ..schemas import MONTHLY_FACT_COLUMNS
+from ..schemas import DISTINCT_BY
+from .monthly import MonthlyBuild
 
 LATE_AFTER_DAYS = 60
 
@@ -70,14 +71,14 @@ def late_arrivals(files: DataFrame, periods: DataFrame, late_after_days: int = L
                       (lag > late_after_days).alias("late"))
 
 
-def repeated_records(candidates: DataFrame) -> DataFrame:
+def repeated_records(build: MonthlyBuild) -> DataFrame:
     """Distinct candidate fact rows seen more than once, with copy and file
     counts.  Two partial-aggregated passes instead of a distinct count."""
-    per_file = candidates.groupBy(*MONTHLY_FACT_COLUMNS, "file_id").agg(
+    per_file = build.candidates.groupBy(*DISTINCT_BY, "file_id").agg(
         F.count(F.lit(1)).alias("c"))
-    agg = per_file.groupBy(*MONTHLY_FACT_COLUMNS).agg(
+    agg = per_file.groupBy(*DISTINCT_BY).agg(
         F.sum("c").alias("copies"), F.count(F.lit(1)).alias("files"))
-    return agg.where(F.col("copies") > 1)
+    return build.completed(agg.where(F.col("copies") > 1))
 
 
 def country_label_variants(fact: DataFrame) -> DataFrame:

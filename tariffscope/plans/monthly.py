@@ -16,7 +16,7 @@ from ..functions.codes import direction_from_cell, direction_from_name, normaliz
 from ..functions.periods import has_period, month_start, year_month
 from ..functions.text import parse_decimal
 from ..operators.joins import bounded_broadcast
-from ..schemas import MONTHLY_FACT_COLUMNS
+from ..schemas import DISTINCT_BY, MONTHLY_FACT_COLUMNS
 from ..sources.extracts import file_layouts, scan_monthly, spread
 from ..sources.landing import Landing
 
@@ -135,7 +135,14 @@ class MonthlyBuild:
         counts both versions.  Partial aggregation removes copies on the map
         side, so a hot group of copies never reaches one reducer whole.
         """
-        return self.candidates.select(*MONTHLY_FACT_COLUMNS).dropDuplicates()
+        return self.completed(self.candidates.select(*DISTINCT_BY).distinct())
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with the columns ``DISTINCT_BY`` the fact's other columns, which follow from these."""
+        return (rows.join(self.catalog, "hs6")
+                .withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+                .withColumn("is_focus", F.coalesce(F.col("country").isin(self.focus_labels), F.lit(False)))
+                .select(*MONTHLY_FACT_COLUMNS, *[c for c in rows.columns if c not in DISTINCT_BY]))
 
     @cached_property
     def ingest_report(self) -> DataFrame:

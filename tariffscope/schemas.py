@@ -20,6 +20,8 @@ MONTHLY_FACT = T.StructType([
 ])
 
 MONTHLY_FACT_COLUMNS = [f.name for f in MONTHLY_FACT.fields]
+# Columns that tell rows of the monthly fact apart; the others follow from them.
+DISTINCT_BY = ["date", "direction", "hs6", "country", "value_kusd", "net_weight_mt"]
 
 ANNUAL_FACT = T.StructType([
     T.StructField("year", T.IntegerType()),

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ..plans.annual import AnnualBuild
 from ..plans.audit import arrival_keys, arrival_measures
 from ..plans.monthly import MonthlyBuild
-from ..schemas import ANNUAL_FACT, LANDING_FILES, MONTHLY_FACT, MONTHLY_FACT_COLUMNS
+from ..schemas import ANNUAL_FACT, DISTINCT_BY, LANDING_FILES, MONTHLY_FACT
 from ..sources.landing import Landing
 from ..sources.store import load_fact
 
@@ -92,9 +92,9 @@ class MonthlyRefresh:
             rows = build.fact
             stored = self.stored_fact()
             if stored is not None:
-                years = rows.select("year").distinct()
-                prior = stored.join(F.broadcast(years), "year", "left_semi")
-                cond = [rows[c].eqNullSafe(prior[c]) for c in MONTHLY_FACT_COLUMNS]
+                months = rows.select("year", "date").distinct()
+                prior = stored.join(F.broadcast(months), ["year", "date"], "left_semi").select(*DISTINCT_BY)
+                cond = [rows[c].eqNullSafe(prior[c]) for c in DISTINCT_BY]
                 rows = rows.join(prior, cond, "left_anti")
             rows.write.mode("append").partitionBy("year").parquet(self.fact_path)
             (build.ingest_report.withColumn("batch_id", F.lit(batch_id))

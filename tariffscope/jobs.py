@@ -227,7 +227,7 @@ def category_scorecard(spark, data_dir):
 
 
 def material_import_kpis(spark, data_dir):
-    """Trailing-twelve-month imports of all codes but lithium-ion packs, and their share."""
+    """Trailing-twelve-month imports of all codes but lithium-ion packs, and the focus partner's share."""
     return M.material_import_kpis(monthly_fact(spark, data_dir))
 
 

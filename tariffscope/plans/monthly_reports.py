@@ -138,17 +138,21 @@ def category_scorecard(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- KPIs
 
 def material_import_kpis(fact: DataFrame) -> DataFrame:
-    """Trailing-twelve-month imports of all codes but lithium-ion packs."""
+    """Trailing-twelve-month imports of all codes but lithium-ion packs, the
+    focus partner's share of them, and their share of all imports."""
     anchor = latest_date(fact)
     win = trailing(fact, anchor)
     is_i = F.col("direction") == IMPORT
+    material = is_i & (F.col("hs6") != LI_ION_PACKS)
     agg = win.agg(
-        total("value_kusd", is_i & (F.col("hs6") != LI_ION_PACKS)).alias("material_kusd"),
+        total("value_kusd", material).alias("material_kusd"),
+        total("value_kusd", material & F.col("is_focus")).alias("focus_kusd"),
         total("value_kusd", is_i).alias("total_kusd"))
     return agg.select(
-        anchor.alias("anchor"), "material_kusd", "total_kusd",
+        anchor.alias("anchor"), "material_kusd", "focus_kusd", "total_kusd",
         scaled("material_kusd", 1e6).alias("material_busd"),
-        pct("material_kusd", "total_kusd").alias("share_pct"))
+        pct("focus_kusd", "material_kusd").alias("share_pct"),
+        pct("material_kusd", "total_kusd").alias("of_imports_pct"))
 
 
 def material_focus_share(fact: DataFrame) -> DataFrame:
@@ -214,7 +218,7 @@ def _headline(fact: DataFrame) -> DataFrame:
         total("value_kusd", sold & since(6) & ~since(3)).alias("prior"),
         total("value_kusd", sold).alias("sold"),
         total("value_kusd", imports & ~packs).alias("material"),
-        total("value_kusd", imports).alias("imports"),
+        total("value_kusd", imports & ~packs & F.col("is_focus")).alias("focus"),
         total("value_kusd", imports & packs).alias("packs_in"),
         total("value_kusd", exports & packs).alias("packs_out"),
     ).withColumn("change", (F.col("recent") - F.col("prior")).cast(SUM_TYPE))
@@ -229,14 +233,14 @@ def _headline(fact: DataFrame) -> DataFrame:
         F.min_by("change", by_change).alias("growth_kusd"),
         F.min_by("country", by_sold).alias("top_country"),
         F.min_by("sold", by_sold).alias("top_kusd"),
-        *[summed(c) for c in ("material", "imports", "packs_in", "packs_out")])
+        *[summed(c) for c in ("material", "focus", "packs_in", "packs_out")])
 
     def billions(c):
         return F.when(F.col(c) != 0, scaled(c, 1e6))
 
     return one.select(
         "growth_country", "growth_kusd", billions("material").alias("material_busd"),
-        pct("material", "imports").alias("material_share_pct"),
+        pct("focus", "material").alias("material_share_pct"),
         billions("packs_in").alias("pack_imports_busd"), billions("packs_out").alias("pack_exports_busd"),
         "top_country", billions("top_kusd").alias("top_busd"), "top_kusd")
 
@@ -253,7 +257,6 @@ def labelled_headline_kpis(fact: DataFrame) -> DataFrame:
     (``12,345K``), billions with 2 decimals, shares with 1, and ``—``
     where there is no figure."""
     k = _headline(fact)
-    focus = material_focus_share(fact).select("share_pct").scalar()
     dash = F.lit("—")
 
     def text(c):
@@ -269,7 +272,7 @@ def labelled_headline_kpis(fact: DataFrame) -> DataFrame:
         text(F.col("top_country")).alias("top_country"),
         text(F.concat(top_k, F.lit("K"))).alias("top_text"),
         text(F.format_number("material_busd", 2)).alias("material_text"),
-        text(F.format_number(focus, 1)).alias("material_focus_text"),
+        text(F.format_number("material_share_pct", 1)).alias("material_focus_text"),
         text(F.format_number("pack_imports_busd", 2)).alias("pack_imports_text"),
         text(F.format_number("pack_exports_busd", 2)).alias("pack_exports_text"))
 

@@ -29,16 +29,17 @@ FROM t"""
 
 MATERIAL_IMPORT_KPIS_SQL = """
 WITH a AS (SELECT max(date) AS d FROM fact),
-w AS (SELECT * FROM fact WHERE date >= (SELECT d FROM a) - INTERVAL 11 MONTH)
-SELECT CAST((SELECT d FROM a) AS DATE) AS anchor,
-  coalesce(sum(CASE WHEN direction = 'I' AND hs6 <> '850760' THEN value_kusd END), 0) AS material_kusd,
-  coalesce(sum(CASE WHEN direction = 'I' THEN value_kusd END), 0) AS total_kusd,
-  CAST(coalesce(sum(CASE WHEN direction = 'I' AND hs6 <> '850760' THEN value_kusd END), 0) AS DOUBLE) / 1e6
-    AS material_busd,
-  CASE WHEN coalesce(sum(CASE WHEN direction = 'I' THEN value_kusd END), 0) <> 0 THEN
-    100.0 * CAST(coalesce(sum(CASE WHEN direction = 'I' AND hs6 <> '850760' THEN value_kusd END), 0) AS DOUBLE)
-    / CAST(sum(CASE WHEN direction = 'I' THEN value_kusd END) AS DOUBLE) END AS share_pct
-FROM w"""
+w AS (SELECT * FROM fact WHERE direction = 'I' AND date >= (SELECT d FROM a) - INTERVAL 11 MONTH),
+t AS (SELECT
+    coalesce(sum(value_kusd) FILTER (WHERE hs6 <> '850760'), 0) AS material_kusd,
+    coalesce(sum(value_kusd) FILTER (WHERE hs6 <> '850760' AND is_focus), 0) AS focus_kusd,
+    coalesce(sum(value_kusd), 0) AS total_kusd
+  FROM w)
+SELECT CAST((SELECT d FROM a) AS DATE) AS anchor, material_kusd, focus_kusd, total_kusd,
+  CAST(material_kusd AS DOUBLE) / 1e6 AS material_busd,
+  100.0 * CAST(focus_kusd AS DOUBLE) / nullif(CAST(material_kusd AS DOUBLE), 0) AS share_pct,
+  100.0 * CAST(material_kusd AS DOUBLE) / nullif(CAST(total_kusd AS DOUBLE), 0) AS of_imports_pct
+FROM t"""
 
 PRODUCT_FLOW_KPIS_SQL = """
 WITH a AS (SELECT max(date) AS d FROM fact),

@@ -39,10 +39,15 @@ def test_records_with_returns_and_long_cells():
 def test_headline_figures(spark):
     fact = monthly(spark, [
         (12, "E", "850760", "Japan", 249), (12, "E", "850760", None, 900), (8, "E", "850790", "Peru", 100),
-        (12, "I", "850760", "China", 50), (11, "I", "280530", "Chile", 150)])
+        (12, "I", "850760", "China", 50), (11, "I", "280530", "Chile", 150),
+        (10, "I", "280530", "China", 50)])
     k = M.headline_kpis(fact).collect()
-    assert [tuple(r) for r in k] == [("Japan", Decimal(249), 150 / 1e6, 75.0, 50 / 1e6, 1149 / 1e6, "Japan", 249 / 1e6)]
-    assert M.labelled_headline_kpis(fact).first().top_text == "249K"
+    assert [tuple(r) for r in k] == [("Japan", Decimal(249), 200 / 1e6, 25.0, 50 / 1e6, 1149 / 1e6, "Japan", 249 / 1e6)]
+    labels = M.labelled_headline_kpis(fact).first()
+    assert (labels.top_text, labels.material_focus_text) == ("249K", "25.0")
+    material = M.material_import_kpis(fact).first()
+    assert (int(material.focus_kusd), int(material.total_kusd)) == (50, 250)
+    assert (material.share_pct, material.of_imports_pct) == (25.0, 80.0)
 
 
 @pytest.mark.parametrize("rows", [[], [(12, "E", "850760", "Japan", 0), (12, "I", "280530", "Chile", 0)]])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffscope.llm import exact_dedup, mixing, ngram_join, quality, queries
+from tariffscope.llm import exact_dedup, mixing, ngram_join, packing, quality
 from tariffscope.llm.store import stored
 
 
@@ -35,8 +35,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of at most 2048."""
-    return queries.placed_pieces(docs)
+    """Place the tokens of all documents in sequences of at most 2048; ``ids`` holds them."""
+    return packing.pack_documents(docs)
 
 
 STAGES = [

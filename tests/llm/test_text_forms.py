@@ -1,7 +1,9 @@
 """Chat templates, main-text extraction, the quality filter and the pipeline."""
 
 import hashlib
+import os
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -79,11 +81,17 @@ def test_quality_of_odd_rows(spark):
 
 
 def test_pipeline(spark, tmp_path):
+    from tokenizers import Tokenizer
+
     docs = documents(spark, odd_texts() * 2)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     ids = {r.doc_id for r in packed.select("doc_id").collect()}
     assert ids and not ids & {0, 1, 2}
+    texts, tokens = dict(enumerate(odd_texts() * 2)), Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    for p in packed.collect():
+        whole = [*tokens.encode(texts[p.doc_id], add_special_tokens=False).ids, 0]
+        assert np.frombuffer(p.ids, "<u4").tolist() == whole[p.start:p.start + p.length]
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs.limit(0), str(tmp_path)).count()

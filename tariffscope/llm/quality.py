@@ -224,23 +224,32 @@ def fitness(texts: pa.Array, known: Known, weights: np.ndarray) -> np.ndarray:
         votes, features, text = describe(data, ends, known)
         counts = np.flatnonzero(weights[features])
         pairs = np.unique(text[counts] * FEATURES + features[counts])
-        total.append(np.bincount(pairs // FEATURES, weights[pairs % FEATURES], len(votes))
-                     + votes @ weights[FEATURES:-1] + weights[-1])
+        score = (np.bincount(pairs // FEATURES, weights[pairs % FEATURES], len(votes))
+                 + votes @ weights[FEATURES:-1] + weights[-1])
+        total.append(np.where(votes.all(axis=1), np.inf, score))
     return 1 / (1 + np.exp(np.clip(np.concatenate(total), -30, 30)))
 
 
+def training_texts(texts: DataFrame) -> DataFrame:
+    """At most ``TRAINING`` different texts, chosen by hash; copies count once, and empty texts not at all."""
+    hashed = texts.where("text != ''").withColumn("_hash", F.xxhash64("text"))
+    last = (hashed.select("_hash").distinct().orderBy("_hash").limit(TRAINING)
+            .agg(F.max("_hash")).first()[0])
+    return hashed.where(F.col("_hash") <= F.lit(last).cast("long")).select("text").distinct()
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Known, np.ndarray]:
     """The known toxic word beginnings and the weights of the scorer."""
     texts, known = docs.select(F.col("text").cast("string")), toxic_beginnings(docs, labels)
     seen = texts.mapInArrow(_flags(known, keep_features=False), "votes int").groupBy("votes").count().toPandas()
+    every = (1 << len(LABELLERS)) - 1
+    seen = seen[seen["votes"] != every]  # unfit for certain, and would make all labellers seem right
     combos = (seen["votes"].to_numpy(np.int64)[:, None] >> np.arange(len(LABELLERS))) & 1
     n = seen["count"].to_numpy(float)
     if not len(n):
         return known, np.zeros(FEATURES + len(LABELLERS) + 1)
-    unfit = dict(zip(seen["votes"].tolist(), estimate_unfit(combos.astype(float), n)))
-    share = min(1.0, TRAINING / n.sum())
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(TRAINING)
-    rows = chosen.select(F.col("text").cast("string")).mapInArrow(
+    unfit = {every: 1.0} | dict(zip(seen["votes"].tolist(), estimate_unfit(combos.astype(float), n)))
+    rows = training_texts(texts).mapInArrow(
         _flags(known, keep_features=True), "votes int, features array<int>").toPandas()
     votes = rows["votes"].to_numpy(np.int64)
     return known, train_scorer(

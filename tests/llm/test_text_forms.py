@@ -11,7 +11,7 @@ from tariffscope.llm import chat, extraction, quality
 from tariffscope.llm.templates import TemplateError, compile_template, escape, unescape
 
 from ..conftest import tables
-from .rows import documents, odd_texts
+from .rows import documents, odd_texts, words
 
 
 def test_templates():
@@ -80,6 +80,18 @@ def test_quality_of_odd_rows(spark):
     assert quality.drop_unfit(docs.limit(0), labels).count() == 0
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    # Texts made up for this test; shouted ones are unfit.
+    monkeypatch.setattr(quality, "TRAINING", 100)
+    fit = [" ".join(words(k, 40)) for k in range(500)]
+    shouted = [" ".join(words(k, 40)).upper() for k in range(500, 600)]
+    docs = documents(spark, [*fit, *shouted, *[None] * 4000, *["SOLD OUT TODAY"] * 4000])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.training_texts(docs.select("text")).count() == 100
+    kept = {r.doc_id for r in quality.score_quality(docs, labels).where("kept").collect()}
+    assert kept == set(range(500))
+
+
 def test_pipeline(spark, tmp_path):
     from tokenizers import Tokenizer
 

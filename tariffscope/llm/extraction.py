@@ -57,6 +57,13 @@ _ASIDE = re.compile(
 _HEADER = re.compile(r"^header\b|[.](?:(?:site|page|top)-?header|header|masthead)(?=[.]|$)")
 
 
+@lru_cache(maxsize=10_000)
+def plain_names(names: str) -> list[str]:
+    """Names of an element without digits, their parts joined by single hyphens."""
+    plain = (re.sub(r"[^a-z-]", "", name.replace("_", "-")) for name in names.lower().split())
+    return [name for name in (re.sub("-+", "-", name).strip("-") for name in plain) if name]
+
+
 def read_page(source: str) -> tuple[str, list[tuple[int, str]]]:
     """The slots of a page, as lines of depth and kind, and its blocks of text with their slots."""
     kinds, depth, children = ["page"], [0], [{}]
@@ -97,7 +104,7 @@ def read_page(source: str) -> tuple[str, list[tuple[int, str]]]:
                 if stack[k][0] in _HOLDS:
                     break
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])) if "=" in found[4] else ""
-        kind = ".".join([tag, *re.sub(r"[^a-z -]", "", names.lower().replace("_", "-")).split()])
+        kind = ".".join([tag, *plain_names(names)])
         above = stack[-1][1]
         slot = children[above].get(kind)
         if slot is None:

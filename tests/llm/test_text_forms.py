@@ -61,6 +61,13 @@ def test_main_text_of_pages(spark):
     assert extraction.main_texts(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["comment-12", "ad_3", "comments__list", "12_ad", "box\nad-1"])
+def test_numbered_names_tell_surroundings(name):
+    slots, blocks = extraction.read_page(f"<div><p>Text</p><div class='{name}'>Other</div></div>")
+    content = extraction.content_slots(slots, [False] * (slots.count("\n") + 1))
+    assert [text for slot, text in blocks if content[slot]] == ["Text"]
+
+
 def test_quality_on_held_out_labels(spark):
     docs = spark.read.parquet(f"{tables('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{tables('sf0.01')}/labels.parquet").where("quality is not null and toxic is not null")

@@ -3,11 +3,12 @@
 Pages of one host share a template.  Each page is read as a tree of its block
 elements, in which siblings of the same kind share one slot.  The most common
 tree of a host is its reference, and simple tree matching aligns all other
-trees of the host with it.  Slots that hold the same text on every page belong
-to the template; slots that vary hold content or changing surroundings.
-Menus, headers, footers, adverts, forms, comments and the like are told by
-their elements and names, and where a page has an article element or a
-similar one, only that counts.
+trees of the host with it.  Slots that hold the same text on every page, under
+several different articles, belong to the template; slots that vary hold
+content or changing surroundings.  Menus, headers, footers, adverts, forms,
+comments and the like are told by their elements and names.  Where a page has
+an article element or a similar one, only that counts, and all of it, since
+articles of a host may share headings or be copies.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by line breaks in page order.  A page that is
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 
 from tariffscope.llm.store import stored
 
-#: Pages on which a text must be the same before it counts as template.
+#: Different articles beside which a text must be the same before it counts as template.
 SAME_ON = 5
 
 #: Elements whose content is no text for readers.
@@ -182,7 +183,7 @@ def content_slots(slots: str, template: list[bool]) -> list[bool]:
         main.append(inside)
         aside.append(out)
     some = any(m and not a for m, a in zip(main, aside))
-    return [not a and not t and (m or not some) for m, a, t in zip(main, aside, template)]
+    return [not a and (m if some else not t) for m, a, t in zip(main, aside, template)]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,15 +221,23 @@ def main_texts(pages: DataFrame) -> DataFrame:
     trees = read.groupBy("host", "slots").agg(F.count("*").alias("n"))
     reference = trees.groupBy("host").agg(F.max_by("slots", F.struct("n", "slots")).alias("reference"))
     places = stored(trees.join(reference, "host").select(
-        "host", "slots", _aligned("slots", "reference").alias("place")), "places")
+        "host", "slots", _aligned("slots", "reference").alias("place"))
+        .withColumn("article", _content("slots", "place", F.lit(None).cast("array<int>"))), "places")
 
     texts = read.select("host", "slots", F.transform(
         F.array_distinct(F.col("blocks.slot")), lambda s: F.struct(s.alias("slot"), F.xxhash64(
-            F.filter("blocks", lambda b: b["slot"] == s)).alias("hash"))).alias("held"))
-    kept = (texts.join(places, ["host", "slots"]).select("host", "place", F.explode("held").alias("h"))
-            .select("host", F.element_at("place", F.col("h.slot") + 1).alias("slot"), F.col("h.hash").alias("hash"))
-            .where("slot >= 0").groupBy("host", "slot")
-            .agg(F.count("*").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")))
+            F.filter("blocks", lambda b: b["slot"] == s)).alias("hash"), F.xxhash64(F.transform(
+                F.filter("blocks", lambda b: b["slot"] == s), lambda b: b["text"])).alias("words"))).alias("held"))
+    article = F.xxhash64(F.transform(
+        F.filter("held", lambda h: F.element_at("article", h["slot"] + 1)), lambda h: h["words"]))
+    kept = (texts.join(places, ["host", "slots"])
+            .select("host", "place", article.alias("article"), F.explode("held").alias("h"))
+            .select("host", "article", F.element_at("place", F.col("h.slot") + 1).alias("slot"),
+                    F.col("h.hash").alias("hash"))
+            .where("slot >= 0").groupBy("host", "slot", "article")
+            .agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+            .groupBy("host", "slot")
+            .agg(F.count("*").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))
     fixed = (kept.groupBy("host").agg(
         F.collect_list(F.when((F.col("n") >= SAME_ON) & (F.col("low") == F.col("high")), F.col("slot")))
         .alias("template"), F.max(F.col("low") != F.col("high")).alias("varies")).where("varies").drop("varies"))

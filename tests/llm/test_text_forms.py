@@ -61,6 +61,21 @@ def test_main_text_of_pages(spark):
     assert extraction.main_texts(table.limit(0)).count() == 0
 
 
+def test_articles_that_pages_share_stay(spark):
+    # Pages made up for this test: copies of one article, articles with a common heading, and a common notice.
+    copy = "<div class='ad'>Buy {0}</div><{1}><h1>Title</h1><p>Text</p></{1}>"
+    recipe = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Item {0}</p></article>"
+    plain = "<div><h1>Title {0}</h1><p>Text {0}</p></div><section>All rights reserved</section>"
+    rows = [(100 * k + i, f"https://{k}.example/{i}", page.format(i, "article" if k == 0 else "div"))
+            for k, page in enumerate([copy, copy, recipe, plain]) for i in range(6)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extraction.main_texts(table).collect()}
+    for i in range(6):
+        assert got[i] == got[100 + i] == "Title\nText"
+        assert got[200 + i] == f"Dish {i}\nIngredients\nItem {i}"
+        assert got[300 + i] == f"Title {i}\nText {i}"
+
+
 @pytest.mark.parametrize("name", ["comment-12", "ad_3", "comments__list", "12_ad", "box\nad-1"])
 def test_numbered_names_tell_surroundings(name):
     slots, blocks = extraction.read_page(f"<div><p>Text</p><div class='{name}'>Other</div></div>")

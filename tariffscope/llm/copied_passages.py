@@ -37,7 +37,7 @@ def _boundary_strings(window: int):
         held, n = [], 0
         for batch in batches:
             ids, ranges = batch.column("doc_id").to_numpy(), list(rolling.range_lists(batch))
-            for row, data, ends in rolling.text_chunks(batch.column("text"), 1):
+            for row, data, ends in rolling.single_texts(batch.column("text")):
                 values, _ = rolling.word_tokens(data, ends)
                 first, last = ranges[row]
                 starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
@@ -70,7 +70,7 @@ def _without(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ranges, rows = list(rolling.range_lists(batch)), []
-            for row, data, ends in rolling.text_chunks(batch.column("text"), 1):
+            for row, data, ends in rolling.single_texts(batch.column("text")):
                 begin, end, _ = rolling.word_spans(data, ends)
                 gone = rolling.covered(*ranges[row], window, len(begin))
                 text = data.tobytes()

@@ -42,7 +42,7 @@ def _phrases(window: int):
         """The dictionary's open phrases with the bytes that follow them, by trigger."""
         for batch in batches:
             ids, ranges, rows = batch.column("doc_id").to_numpy(), list(rolling.range_lists(batch)), []
-            for row, data, ends in rolling.text_chunks(batch.column("text"), 1):
+            for row, data, ends in rolling.single_texts(batch.column("text")):
                 first, last = ranges[row]
                 fits = last + window <= len(data)
                 first, last = first[fits], last[fits]
@@ -131,7 +131,7 @@ def _without(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ranges, rows = list(rolling.range_lists(batch)), []
-            for row, data, _ in rolling.text_chunks(batch.column("text"), 1):
+            for row, data, _ in rolling.single_texts(batch.column("text")):
                 gone = rolling.covered(*ranges[row], window, len(data))
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((data[~gone].tobytes(), len(data), int(gone.sum()), spans))

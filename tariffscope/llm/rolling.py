@@ -84,6 +84,13 @@ def text_chunks(column: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, np.n
         row = end
 
 
+def single_texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like ``text_chunks``, but exactly one text at a time, empty ones included."""
+    for row, data, ends in text_chunks(column):
+        for k, (begin, end) in enumerate(zip(ends[:-1], ends[1:])):
+            yield row + k, data[begin:end], np.array([0, end - begin])
+
+
 def byte_tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One token per byte: its value, and where each text begins and the last one ends."""
     return _BYTE_VALUES[data], ends

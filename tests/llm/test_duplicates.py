@@ -79,6 +79,15 @@ def test_passages_of_an_empty_table(spark):
     assert repeated_bytes.drop_repeated_bytes(none).count() == 0
 
 
+def test_passages_of_neighbouring_empty_texts(spark):
+    texts = [None, None, "", "", "a", None, "b", "", "two words", None, None]
+    docs = documents(spark, texts).coalesce(1)
+    words_left = {r.doc_id: r.text for r in copied_passages.drop_copied_passages(docs).collect()}
+    bytes_left = {r.doc_id: bytes(r.kept) for r in repeated_bytes.drop_repeated_bytes(docs).collect()}
+    assert words_left == {i: t or "" for i, t in enumerate(texts)}
+    assert bytes_left == {i: (t or "").encode() for i, t in enumerate(texts)}
+
+
 def _classes(n: int, links: np.ndarray) -> list[int]:
     root = list(range(n))
     for _ in range(n):

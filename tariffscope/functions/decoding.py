@@ -105,12 +105,12 @@ def split_record(text: str | None) -> list | None:
     """One CSV record with double-quote quoting; empty cells become null.
 
     A blank line (white space only) gives null: it is not a record.  Cells
-    have any length, and a carriage return inside one is part of its text.
+    have any length, and a carriage return is part of a cell's text, at the
+    end of a line too.
     """
     if text is None or not text.strip():
         return None
     csv.field_size_limit(sys.maxsize)
-    text = text.rstrip("\r\n")
     row = next(csv.reader([text.replace("\r", _RETURN)]), [])
     return [c.replace(_RETURN, "\r") if c != "" else None for c in row]
 

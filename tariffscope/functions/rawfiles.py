@@ -1,9 +1,9 @@
-"""Executor-side helpers that turn raw landed files into landing rows.
+"""Executor-side reader of XLSX workbooks: their rows as landing rows.
 
-* ``split_lines``: a file's bytes into lines (``\\n`` or ``\\r\\n`` breaks).
-* ``workbook_rows``: the rows of every sheet of an XLSX workbook, read with
-  ``zipfile`` and ``xml.etree.ElementTree``; cell positions come from the
-  cell references, since empty cells and rows are omitted in the XML.
+Read with ``zipfile`` and ``xml.etree.ElementTree``.  Cell positions come
+from the cell references, since empty cells and rows are omitted in the XML.
+Rows are read and passed on piece by piece, so memory holds the compressed
+file and its shared texts, not its sheets.
 
 Pickled by value so executors need not have the package installed.
 """
@@ -15,30 +15,24 @@ import re
 import sys
 import zipfile
 import zlib
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
+# What zipfile and ElementTree raise on damaged, encrypted or foreign files.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, TypeError,
+               AttributeError, EOFError, RuntimeError, NotImplementedError)
 
-def _lines(data: bytes | None) -> list[bytes]:
-    if data is None:
-        return []
-    parts = data.split(b"\n")
-    if parts and parts[-1] == b"":
-        parts.pop()
-    return [p[:-1] if p.endswith(b"\r") else p for p in parts]
-
-
-@F.pandas_udf(T.ArrayType(T.BinaryType()))
-def split_lines(contents: pd.Series) -> pd.Series:
-    return pd.Series([_lines(c) for c in contents])
+# Sheet number of the row that stands for a workbook that can't be read.
+UNREADABLE = -1
+WORKBOOK_ROWS = "file_id long, sheet int, row_no int, cells array<string>"
+BATCH_ROWS = 5000
 
 
 def _column(letters: str) -> int:
@@ -49,67 +43,95 @@ def _column(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string item: plain or in formatted runs, without reading aids."""
+    parts = node.findall(f"{_MAIN}t") + node.findall(f"{_MAIN}r/{_MAIN}t")
+    return "".join(t.text or "" for t in parts)
+
+
+def _elements(file, tag: str):
+    """The ``tag`` elements of an XML file one after the other, each dropped once it was used."""
+    events = ET.iterparse(file, events=("start", "end"))
+    _, root = next(events)
+    parent = root
+    for event, node in events:
+        if event == "start" and node.tag == f"{_MAIN}sheetData":
+            parent = node
+        elif event == "end" and node.tag == _MAIN + tag:
+            yield node
+            parent.clear()
+
+
+def _value(cell, shared: list[str]) -> str | None:
+    """A cell's stored text; an empty text is a value, a cell without one is null."""
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        item = cell.find(f"{_MAIN}is")
+        return None if item is None else _text(item)
+    v = cell.find(f"{_MAIN}v")
+    if v is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    return v.text if v.text is not None or kind != "str" else ""
 
 
 def read_workbook(data: bytes):
-    """Yield ``(sheet, row_no, cells)`` for every row element of every sheet."""
+    """Yield ``(sheet, row_no, cells)`` for every row element of every sheet.
+
+    Rows and cells without a reference follow the one before them.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
         shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        if "xl/sharedStrings.xml" in z.namelist():
+            with z.open("xl/sharedStrings.xml") as f:
+                shared = [_text(item) for item in _elements(f, "si")]
+        book = ET.fromstring(z.read("xl/workbook.xml"))
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels}
-        for sheet_no, sh in enumerate(wb.find("m:sheets", _NS)):
-            target = targets[sh.get(_REL)].lstrip("/")
-            path = target if target.startswith("xl/") else "xl/" + target
-            for _, row in ET.iterparse(io.BytesIO(z.read(path))):
-                if row.tag != f"{{{_NS['m']}}}row":
-                    continue
-                cells: dict[int, str] = {}
-                for c in row.findall("m:c", _NS):
-                    m = _REF.match(c.get("r", ""))
-                    col = _column(m.group(1)) if m else len(cells)
-                    kind = c.get("t")
-                    v = c.find("m:v", _NS)
-                    if kind == "inlineStr":
-                        value = _text(c)
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(v.text)]
-                    else:
-                        value = v.text
-                    if value is not None and value != "":
-                        cells[col] = value
-                width = max(cells) + 1 if cells else 0
-                yield (sheet_no, int(row.get("r")) - 1,
-                       [cells.get(i) for i in range(width)])
-                row.clear()
-
-
-# Sheet number of the row that stands for a workbook that can't be read.
-UNREADABLE = -1
-WORKBOOK_ROWS = "file_id long, sheet int, row_no int, cells array<string>"
+        for sheet, entry in enumerate(book.find(f"{_MAIN}sheets")):
+            target = targets[entry.get(_REL)].lstrip("/")
+            row_no = -1
+            with z.open(target if target.startswith("xl/") else "xl/" + target) as f:
+                for row in _elements(f, "row"):
+                    row_no = int(row.get("r", row_no + 2)) - 1
+                    cells: list[str | None] = []
+                    for c in row.findall(f"{_MAIN}c"):
+                        ref = _REF.match(c.get("r", ""))
+                        at = _column(ref.group(1)) if ref else len(cells)
+                        cells += [None] * (at + 1 - len(cells))
+                        cells[at] = _value(c, shared)
+                    while cells and cells[-1] is None:
+                        cells.pop()
+                    yield sheet, row_no, cells
+
+
+def _problem(data: bytes) -> str | None:
+    """Why a workbook can't be read to its end, or None."""
+    try:
+        for _ in read_workbook(data):
+            pass
+    except _UNREADABLE as error:
+        return f"{type(error).__name__}: {error}"
+    return None
 
 
 def workbook_batches(batches):
     """``mapInPandas`` body: workbook files to workbook rows.
 
-    A file that can't be read gives one row of sheet -1 with the reason.
+    A file that can't be read to its end gives no rows but one of sheet -1
+    with the reason.  To know that before its first row is passed on, each
+    workbook is read twice.
     """
+    names = ["file_id", "sheet", "row_no", "cells"]
     for pdf in batches:
-        out = []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                out.extend([(fid, s, r, c) for s, r, c in read_workbook(content)])
-            except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError,
-                    TypeError, AttributeError) as error:
-                out.append((fid, UNREADABLE, 0, [f"{type(error).__name__}: {error}"]))
-        yield pd.DataFrame(out, columns=["file_id", "sheet", "row_no", "cells"])
+            problem = _problem(content)
+            if problem:
+                yield pd.DataFrame([(fid, UNREADABLE, 0, [problem])], columns=names)
+                continue
+            rows = read_workbook(content)
+            while part := list(islice(rows, BATCH_ROWS)):
+                yield pd.DataFrame([(fid, *r) for r in part], columns=names)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from .plans import annual as A
 from .plans import audit
 from .plans import monthly_reports as M
+from .plans import partners, prices, revisions
 from .plans.annual import AnnualBuild
 from .plans.monthly import MonthlyBuild
 from .schemas import ANNUAL_FACT, MONTHLY_FACT, SCAN_COLUMNS
 from .session import work_path
-from .sources.folder import landing_from_folder
+from .sources.folder import extracts_from_folder, unreadable_workbooks, workbooks_from_folder
 from .sources.landing import Landing, read_table
-from .sources.store import (fact_sort_order, load_fact, read_report_csv, write_csv, write_fact,
-                            write_report_csv)
+from .sources.store import (fact_sort_order, load_fact, load_fact_or_copy, read_report_csv, write_csv,
+                            write_fact, write_report_csv)
 
 _STORED: dict[tuple, str] = {}
 _WITH_CSV: set[tuple] = set()
@@ -34,6 +35,8 @@ _WITH_CSV: set[tuple] = set()
 # as-of rebuild, when the caller gives none.
 DEFAULT_AS_OF_DAY = date(2026, 10, 10)
 DEFAULT_SNAPSHOT = datetime(2023, 1, 1, 0, 0, 0)
+# First month of the war in Ukraine, which divides the export comparison.
+WAR_BEGAN = date(2022, 2, 1)
 
 
 def prepare(spark: SparkSession) -> None:
@@ -63,34 +66,34 @@ def landing(spark: SparkSession, data_dir: str) -> Landing:
     return Landing.read(spark, data_dir)
 
 
-def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -> str:
-    """Build the monthly fact once per session and folder.
+def _build_monthly(spark: SparkSession, land: Landing, path: str, csv_copy: bool) -> None:
+    """Build the monthly fact of a landing below ``path``.
 
     The decoded, tagged records and the per-file layouts are written first
     (cutting the lineage of the Python decoding); the fact, its CSV copy
     and the ingest report are then derived from those tables.
     """
+    MonthlyBuild(land).layouts.write.parquet(f"{path}/layouts")
+    stored_layouts = spark.read.parquet(f"{path}/layouts")
+    MonthlyBuild.from_stored(land, stored_layouts).tagged.write.parquet(f"{path}/tagged")
+    build = _stored_build(spark, land, path)
+    write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
+    build.ingest_report.write.parquet(f"{path}/ingest_report")
+
+
+def _store_monthly(spark: SparkSession, data_dir: str, csv_copy: bool = False) -> str:
+    """Build the monthly fact once per session and folder; the CSV copy can follow later."""
     key = _key(spark, "monthly", data_dir)
     path = _STORED.get(key)
-    if path is None or (csv_copy and key not in _WITH_CSV):
-        path = path or work_path(spark, "monthly_fact", unique=True)
-        land = landing(spark, data_dir)
-        if key not in _STORED:
-            MonthlyBuild(land).layouts.write.parquet(f"{path}/layouts")
-            stored_layouts = spark.read.parquet(f"{path}/layouts")
-            (MonthlyBuild.from_stored(land, stored_layouts).tagged
-             .write.parquet(f"{path}/tagged"))
-        build = _stored_build(spark, land, path)
-        if key in _STORED:
-            stored = load_fact(spark, f"{path}/parquet", MONTHLY_FACT)
-            write_csv(stored.orderBy(*fact_sort_order()), f"{path}/csv")
-        else:
-            write_fact(build.fact, f"{path}/parquet", f"{path}/csv" if csv_copy else None)
-        if key not in _STORED:
-            build.ingest_report.write.parquet(f"{path}/ingest_report")
-        if csv_copy:
-            _WITH_CSV.add(key)
-        _STORED[key] = path
+    if path is None:
+        path = work_path(spark, "monthly_fact", unique=True)
+        _build_monthly(spark, landing(spark, data_dir), path, csv_copy)
+    elif csv_copy and key not in _WITH_CSV:
+        stored = load_fact(spark, f"{path}/parquet", MONTHLY_FACT)
+        write_csv(stored.orderBy(*fact_sort_order()), f"{path}/csv")
+    if csv_copy:
+        _WITH_CSV.add(key)
+    _STORED[key] = path
     return path
 
 
@@ -153,14 +156,65 @@ def monthly_fact_from_files(spark, data_dir, files=None):
     """Build and store the monthly fact from a folder of raw CSV files, and return the stored fact.
 
     ``files`` is that folder, by default ``data_dir``, which holds the
-    product catalogue and the dictionary of names.
+    product catalogue.  Every ``.csv`` file at any depth counts.  A bad file
+    never stops the run; the ingest report beside the fact tells how each loaded.
     """
     prepare(spark)
-    land = landing_from_folder(spark, files or data_dir, read_table(spark, data_dir, "hs_catalog"),
-                               read_table(spark, data_dir, "name_map"))
+    land = extracts_from_folder(spark, files or data_dir, read_table(spark, data_dir, "hs_catalog"))
     path = work_path(spark, "monthly_fact", unique=True)
-    write_fact(MonthlyBuild(land).fact, f"{path}/parquet", f"{path}/csv")
-    return load_fact(spark, f"{path}/parquet", MONTHLY_FACT, f"{path}/csv")
+    _build_monthly(spark, land, path, csv_copy=True)
+    return load_fact(spark, f"{path}/parquet", MONTHLY_FACT)
+
+
+def fact_from_csv_copy(spark, data_dir):
+    """The monthly fact loaded from a folder that holds only its CSV copy, as when the stored table is lost."""
+    fact = monthly_fact(spark, data_dir)
+    path = work_path(spark, "csv_copy", unique=True)
+    write_csv(fact.orderBy(*fact_sort_order()), f"{path}/csv")
+    return load_fact_or_copy(spark, f"{path}/parquet", f"{path}/csv", MONTHLY_FACT)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Store a table in a new folder and return the stored rows."""
+    path = work_path(df.sparkSession, name, unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _current_fact(spark, data_dir) -> DataFrame:
+    """The current fact of a folder, stored on first use."""
+    key = _key(spark, "current", data_dir)
+    if key not in _STORED:
+        path = work_path(spark, "current_fact", unique=True)
+        write_fact(revisions.current_fact(monthly_build(spark, data_dir)), path)
+        _STORED[key] = path
+    return load_fact(spark, _STORED[key], MONTHLY_FACT)
+
+
+def monthly_fact_current(spark, data_dir):
+    """The monthly fact with revised deliveries replacing earlier ones, stored."""
+    return _current_fact(spark, data_dir)
+
+
+def figure_revisions(spark, data_dir):
+    """How a product's monthly value changed from one delivery of a file to the next."""
+    return revisions.figure_revisions(monthly_build(spark, data_dir))
+
+
+def download_plan(spark, data_dir, as_of=DEFAULT_AS_OF_DAY):
+    """Which of the 24 months before ``as_of`` are missing, provisional or final, per direction."""
+    return revisions.download_plan(monthly_build(spark, data_dir), as_of)
+
+
+def monthly_fact_reconciled(spark, data_dir):
+    """The current fact with one name per partner and no doubles from overlapping downloads, stored."""
+    return _written(partners.reconciled_fact(_current_fact(spark, data_dir)), "reconciled_fact")
+
+
+def exports_before_after(spark, data_dir, event=WAR_BEGAN, prefix="8507"):
+    """Average monthly battery exports per destination before and after the war in Ukraine began."""
+    return partners.exports_before_after(
+        partners.reconciled_fact(_current_fact(spark, data_dir)), event, prefix)
 
 
 def monthly_ingest_report(spark, data_dir):
@@ -418,6 +472,31 @@ def approx_unit_value_quantiles(spark, data_dir):
     return M.approx_unit_value_quantiles(monthly_fact(spark, data_dir))
 
 
+def price_outliers(spark, data_dir, factor=3.0):
+    """Fact rows whose unit value lies far from the median of their product and month."""
+    return prices.price_outliers(monthly_fact(spark, data_dir), factor)
+
+
+def price_volume_effects(spark, data_dir):
+    """Each product's change in value over twelve months, split into prices and volumes."""
+    return prices.price_volume_effects(monthly_fact(spark, data_dir))
+
+
+def partner_display_labels(spark, data_dir):
+    """The chart label of each trade partner, with its flag in front."""
+    return partners.partner_display_labels(monthly_fact(spark, data_dir))
+
+
+def partner_names(spark, data_dir):
+    """One name per country for every partner label in the monthly fact."""
+    return partners.partner_names(monthly_fact(spark, data_dir))
+
+
+def catalog_coverage(spark, data_dir):
+    """Per catalogue product, the months it has data for, and the gaps between them."""
+    return audit.catalog_coverage(monthly_fact(spark, data_dir), _catalog(spark, data_dir))
+
+
 def conflicting_figures(spark, data_dir):
     """Fact cells reported with more than one figure."""
     return M.conflicting_figures(monthly_fact(spark, data_dir))
@@ -486,6 +565,22 @@ def annual_fact_build(spark, data_dir):
     return fact
 
 
+def annual_fact_from_files(spark, data_dir, files=None):
+    """Build the annual fact from a folder of raw XLSX workbooks, write it, and return the stored rows.
+
+    ``files`` is that folder, by default ``data_dir``, which holds the
+    dictionary of names.  Workbooks without a year in their name are skipped.
+    The list of workbooks that can't be read is written beside the fact.
+    """
+    land = workbooks_from_folder(spark, files or data_dir, read_table(spark, data_dir, "name_map"))
+    path = work_path(spark, "annual_from_files", unique=True)
+    write_report_csv(unreadable_workbooks(land), f"{path}/unreadable_workbooks")
+    AnnualBuild(land).fact.write.parquet(f"{path}/fact")
+    fact = load_fact(spark, f"{path}/fact", ANNUAL_FACT)
+    write_report_csv(fact, f"{path}/csv")
+    return fact
+
+
 def partner_detail(spark, data_dir):
     """The partner extract, also written as a sorted CSV report."""
     return _delivered(_annual(spark, data_dir).partner_detail(), "partner_detail", "year", "hs_code")
@@ -555,6 +650,11 @@ def featured_trend(spark, data_dir):
     return A.featured_trend(annual_fact(spark, data_dir))
 
 
+def partner_share_trend(spark, data_dir):
+    """Each featured supplier's share of the heading's imports over the full years."""
+    return A.partner_share_trend(annual_fact(spark, data_dir))
+
+
 def unit_value(spark, data_dir):
     """Dollars per tonne by supplier and full year, with an overall ratio."""
     return A.unit_value(annual_fact(spark, data_dir))

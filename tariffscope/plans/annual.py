@@ -5,8 +5,7 @@ The annual fact (``schemas.ANNUAL_FACT``) holds one row per workbook row of
 the goods heading with a positive value or weight.  Two files of one year
 both count; the partner extract keeps them apart by period.
 
-Direct broadcasts are of featured or leading countries (at most N rows) and
-year lists; the name dictionary goes through ``bounded_broadcast``.
+The name dictionary is broadcast through ``bounded_broadcast``.
 
 Years, partners and products are bounded dimensions (a few dozen partners,
 one row per year), so the zero-filled matrices below are built by exploding
@@ -168,10 +167,6 @@ def year_coverage(fact: DataFrame) -> DataFrame:
         latest.cast("int").alias("latest_full_year"))
 
 
-def _latest_full_year(fact: DataFrame):
-    return year_coverage(fact).select(F.max("latest_full_year")).scalar()
-
-
 def _full_years(fact: DataFrame) -> DataFrame:
     return year_coverage(fact).where(~F.col("partial")).select("year")
 
@@ -186,8 +181,14 @@ def rank_by_year(fact: DataFrame, measure: str = "value_kusd") -> DataFrame:
 
 def ranking_table(fact: DataFrame, measure: str = "value_kusd",
                   focus: str = FOCUS_COUNTRY, k: int = 3) -> DataFrame:
-    """One row per year: the ``k`` largest countries and the focus rank."""
-    r = rank_by_year(fact, measure)
+    """One row per year: the ``k`` largest countries and the focus rank.
+
+    Rows without a country take no place in the ranking.
+    """
+    named = F.col("country").isNotNull()
+    sums = fact.groupBy("year", "country").agg(total(measure).alias(measure))
+    order = Window.partitionBy("year").orderBy(named.desc(), F.col(measure).desc(), F.col("country").asc())
+    r = sums.withColumn("rank", F.when(named, F.row_number().over(order)))
     cols = []
     for i in range(1, k + 1):
         cols.append(F.max(F.when(F.col("rank") == i, F.col("country"))).alias(f"top{i}_country"))
@@ -199,39 +200,70 @@ def ranking_table(fact: DataFrame, measure: str = "value_kusd",
     return r.groupBy(F.col("year").cast("int").alias("year")).agg(*cols)
 
 
-def featured_countries(fact: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` countries leading the latest full year, absent countries
-    counted 0 (so a country without trade that year can be featured).
-    Rows without a country belong to no series of their own."""
-    latest = _latest_full_year(fact)
-    per = fact.where(F.col("country").isNotNull()).groupBy("country").agg(
-        total("value_kusd", F.col("year") == latest).alias("v"))
-    per = per.where(latest.isNotNull())
-    best = per.orderBy(F.col("v").desc(), F.col("country").asc()).limit(n)
-    return best.select("country", F.row_number().over(
-        Window.orderBy(F.col("v").desc(), F.col("country").asc())).alias("position"))
+def supplier_years(fact: DataFrame) -> DataFrame:
+    """Value and weight per country and year, with what the reports ask about the years.
+
+    ``partial`` marks years with rows that cover under 12 months, ``latest`` is
+    the last full year, and ``full_years`` lists all full ones with their total
+    value.  The fact is read once: the windows run over its sums, of which
+    there are as many as suppliers times years.
+    """
+    everywhere, in_year = Window.partitionBy(F.lit(0)), Window.partitionBy("year")
+    sums = fact.groupBy("country", "year").agg(
+        total("value_kusd").alias("value_kusd"), total("net_weight_mt").alias("net_weight_mt"),
+        F.bool_or(F.col("months") < 12).alias("partial"))
+    sums = sums.select("country", "year", "value_kusd", "net_weight_mt",
+                       F.bool_or("partial").over(in_year).alias("partial"),
+                       F.struct("year", F.sum("value_kusd").over(in_year).cast(SUM_TYPE).alias("total_kusd")).alias("of_year"))
+    return sums.select(
+        "*", F.collect_set("of_year").over(everywhere).alias("all_years"),
+        F.collect_set(F.when(~F.col("partial"), F.col("of_year"))).over(everywhere).alias("full_years"),
+        F.max(F.when(~F.col("partial"), F.col("year"))).over(everywhere).alias("latest"))
+
+
+def _rank_latest(suppliers: DataFrame, measure: str, out: str, absent: bool) -> DataFrame:
+    """Add each country's rank by its trade in the latest full year.
+
+    Countries without rows that year count as 0 if ``absent``, else they have
+    no rank.  Rows without a country never have one.
+    """
+    traded = F.sum(F.when(F.col("year") == F.col("latest"), F.col(measure))).over(Window.partitionBy("country"))
+    ranked = suppliers.withColumn("_traded", F.coalesce(traded, F.lit(0)) if absent else traded)
+    order = Window.partitionBy(F.lit(0)).orderBy(
+        F.col("country").isNull(), F.col("_traded").desc_nulls_last(), F.col("country"))
+    known = F.col("country").isNotNull() & F.col("_traded").isNotNull() & F.col("latest").isNotNull()
+    return ranked.withColumn(out, F.when(known, F.dense_rank().over(order))).drop("_traded")
+
+
+def _filled_series(rows: DataFrame, keys: list[str], years: str) -> DataFrame:
+    """``value_kusd`` per key and each of ``years`` with the year's total; 0 where a key has none."""
+    series = rows.groupBy(*keys).agg(
+        F.first(years).alias("_years"),
+        F.map_from_entries(F.collect_list(F.struct("year", "value_kusd"))).alias("_values"))
+    value = F.try_element_at("_values", F.col("_year.year"))
+    return series.select(*keys, "_values", F.explode("_years").alias("_year")).select(
+        *keys, F.col("_year.year").cast("int").alias("year"), F.col("_year.total_kusd").alias("total_kusd"),
+        F.coalesce(value, F.lit(0)).cast(SUM_TYPE).alias("value_kusd"))
 
 
 def featured_with_others(fact: DataFrame, n: int = 10) -> DataFrame:
-    """Featured series over all years, the rest summed as Others."""
-    feat = featured_countries(fact, n)
-    years = _years(fact)
-    labelled = (fact.join(F.broadcast(feat), "country", "left")
-                .withColumn("series", F.when(F.col("position").isNotNull(), F.col("country"))
-                            .otherwise(F.lit(OTHERS)))
-                .withColumn("position", F.coalesce("position", F.lit(n + 1))))
-    sums = labelled.groupBy("year", "series").agg(total("value_kusd").alias("value_kusd"))
-    has_others = fact.join(F.broadcast(feat), "country", "left_anti").select(
-        F.count(F.lit(1)) > 0).scalar()
-    others = fact.sparkSession.range(1).select(
-        F.lit(OTHERS).alias("series"), F.lit(n + 1).alias("position")).where(has_others)
-    series = feat.select(F.col("country").alias("series"), "position").unionByName(
-        others.where(feat.select(F.count(F.lit(1)) > 0).scalar()))
-    grid = series.select("series", "position", F.explode(years).alias("year"))
-    return (grid.join(sums, ["year", "series"], "left")
-            .select(F.col("year").cast("int").alias("year"), "series",
-                    F.col("position").cast("int").alias("position"),
-                    F.coalesce("value_kusd", F.lit(0)).cast(SUM_TYPE).alias("value_kusd")))
+    """The ``n`` countries leading the latest full year over all years, the rest summed as Others.
+
+    Countries without trade that year count as 0, so they can be featured.
+    """
+    suppliers = _rank_latest(supplier_years(fact), "value_kusd", "rank", absent=True)
+    featured = F.coalesce(F.col("rank") <= n, F.lit(False))
+    labelled = suppliers.where(F.col("latest").isNotNull()).groupBy(
+        "year", F.when(featured, F.col("country")).otherwise(F.lit(OTHERS)).alias("series"),
+        F.when(featured, F.col("rank")).otherwise(F.lit(n + 1)).cast("int").alias("position")).agg(
+        total("value_kusd").alias("value_kusd"), F.first("all_years").alias("all_years"))
+    return _filled_series(labelled, ["series", "position"], "all_years").select(
+        "year", "series", "position", "value_kusd")
+
+
+def _featured_full_years(fact: DataFrame, n: int) -> DataFrame:
+    suppliers = _rank_latest(supplier_years(fact), "value_kusd", "rank", absent=True)
+    return _filled_series(suppliers.where(F.col("rank") <= n), ["country"], "full_years")
 
 
 def stacked_totals(featured: DataFrame) -> DataFrame:
@@ -244,40 +276,37 @@ def stacked_totals(featured: DataFrame) -> DataFrame:
         upper.cast(SUM_TYPE).alias("upper"))
 
 
+def partner_share_trend(fact: DataFrame, n: int = 10) -> DataFrame:
+    """Each featured country's share of the heading's imports over the full years.
+
+    The total holds all countries, those without a name too.
+    """
+    series = _featured_full_years(fact, n)
+    return series.select("year", "country", "value_kusd", "total_kusd", pct("value_kusd", "total_kusd").alias("share_pct"))
+
+
 def featured_trend(fact: DataFrame, n: int = 10) -> DataFrame:
     """Featured countries over full years only, with a floor of one."""
-    feat = featured_countries(fact, n).select("country")
-    full = _full_years(fact).select(F.array_sort(F.collect_list("year"))).scalar()
-    sums = fact.groupBy("country", "year").agg(total("value_kusd").alias("value_kusd"))
-    grid = feat.select("country", F.explode(full).alias("year"))
-    out = grid.join(sums, ["country", "year"], "left").select(
-        F.col("year").cast("int").alias("year"), "country",
-        F.coalesce("value_kusd", F.lit(0)).cast(SUM_TYPE).alias("value_kusd"))
-    return out.withColumn(
-        "value_floor1", F.greatest("value_kusd", F.lit(1).cast(SUM_TYPE)).cast(SUM_TYPE))
+    return _featured_full_years(fact, n).select(
+        "year", "country", "value_kusd",
+        F.greatest("value_kusd", F.lit(1).cast(SUM_TYPE)).cast(SUM_TYPE).alias("value_floor1"))
 
 
 def unit_value(fact: DataFrame, n: int = 10) -> DataFrame:
     """Dollars per tonne by country and full year, plus an overall ratio of
-    sums (``year`` null), for the leaders by value or weight."""
-    latest = _latest_full_year(fact)
-    last = fact.where(F.col("year") == latest).groupBy("country").agg(
-        F.sum("value_kusd").alias("v"), F.sum("net_weight_mt").alias("w"))
-    by_v = last.orderBy(F.col("v").desc(), F.col("country").asc()).limit(n).select("country")
-    by_w = last.orderBy(F.col("w").desc(), F.col("country").asc()).limit(n).select("country")
-    leaders = by_v.union(by_w).distinct()
-    rows = (fact.join(F.broadcast(_full_years(fact)), "year", "left_semi")
-            .join(F.broadcast(leaders), "country", "left_semi"))
-    per = rows.groupBy("country", "year").agg(
-        F.sum("value_kusd").alias("v"), F.sum("net_weight_mt").alias("w"))
-    overall = rows.groupBy("country").agg(
-        F.sum("value_kusd").alias("v"), F.sum("net_weight_mt").alias("w")
-    ).select("country", F.lit(None).cast("int").alias("year"), "v", "w")
-    both = per.select("country", F.col("year").cast("int").alias("year"), "v", "w"
-                      ).unionByName(overall)
+    sums (``year`` null), for the leaders by value or weight.
+
+    Only countries with rows in the latest full year can lead.
+    """
+    suppliers = _rank_latest(supplier_years(fact), "value_kusd", "by_value", absent=False)
+    suppliers = _rank_latest(suppliers, "net_weight_mt", "by_weight", absent=False)
+    rows = suppliers.where(~F.col("partial") & (F.least("by_value", "by_weight") <= n))
+    per = rows.rollup("country", "year").agg(
+        F.grouping_id().alias("_level"), F.sum("value_kusd").alias("v"), F.sum("net_weight_mt").alias("w"))
     ratio = F.when(F.col("w") != 0, F.bround(
         F.col("v").cast("decimal(30,6)") * 1000 / F.col("w").cast("decimal(30,6)"), 0))
-    return both.select("country", "year", ratio.cast("bigint").alias("usd_per_t"))
+    return per.where(F.col("_level") < 3).select(
+        "country", F.col("year").cast("int").alias("year"), ratio.cast("bigint").alias("usd_per_t"))
 
 
 def annual_focus_share(fact: DataFrame, focus: str = FOCUS_COUNTRY) -> DataFrame:

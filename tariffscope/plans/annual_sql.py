@@ -108,7 +108,8 @@ def _ranking(measure: str) -> str:
     return _BASE + f"""
 , ranked AS (
   SELECT year, country, {measure} AS m,
-         row_number() OVER (PARTITION BY year ORDER BY {measure} DESC, country ASC) AS rk
+         CASE WHEN country IS NOT NULL THEN row_number() OVER (
+           PARTITION BY year ORDER BY country IS NULL, {measure} DESC, country ASC) END AS rk
   FROM sums
 )
 SELECT year,
@@ -154,7 +155,7 @@ feat AS (
     SELECT c.country, coalesce(sum(CASE WHEN f.year = (SELECT y FROM latest) THEN f.value_kusd END), 0) AS v
     FROM (SELECT DISTINCT country FROM fact) c LEFT JOIN fact f
       ON f.country IS NOT DISTINCT FROM c.country GROUP BY c.country)
-  WHERE (SELECT y FROM latest) IS NOT NULL
+  WHERE (SELECT y FROM latest) IS NOT NULL AND country IS NOT NULL
   QUALIFY position <= 10
 ),
 series AS (
@@ -179,16 +180,23 @@ feat AS (
     SELECT c.country, coalesce(sum(CASE WHEN f.year = (SELECT y FROM latest) THEN f.value_kusd END), 0) AS v
     FROM (SELECT DISTINCT country FROM fact) c LEFT JOIN fact f
       ON f.country IS NOT DISTINCT FROM c.country GROUP BY c.country)
-  WHERE (SELECT y FROM latest) IS NOT NULL
+  WHERE (SELECT y FROM latest) IS NOT NULL AND country IS NOT NULL
   QUALIFY position <= 10
 )
 SELECT c.year, feat.country, coalesce(s.v, 0) AS value_kusd, greatest(coalesce(s.v, 0), 1) AS value_floor1
 FROM feat CROSS JOIN (SELECT year FROM coverage WHERE NOT partial) c
 LEFT JOIN sums s ON s.country IS NOT DISTINCT FROM feat.country AND s.year = c.year"""
 
+PARTNER_SHARE_TREND_SQL = FEATURED_TREND_SQL.rpartition("SELECT c.year")[0] + """
+SELECT c.year, feat.country, coalesce(s.v, 0) AS value_kusd, t.total AS total_kusd,
+       CASE WHEN t.total <> 0 THEN 100.0 * CAST(coalesce(s.v, 0) AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share_pct
+FROM feat CROSS JOIN (SELECT year FROM coverage WHERE NOT partial) c
+JOIN (SELECT year, sum(v) AS total FROM sums GROUP BY year) t ON t.year = c.year
+LEFT JOIN sums s ON s.country = feat.country AND s.year = c.year"""
+
 UNIT_VALUE_SQL = _BASE + """
 , latest AS (SELECT max(year) AS y FROM coverage WHERE NOT partial),
-last AS (SELECT country, v, w FROM sums WHERE year = (SELECT y FROM latest)),
+last AS (SELECT country, v, w FROM sums WHERE year = (SELECT y FROM latest) AND country IS NOT NULL),
 leaders AS (
   SELECT country FROM (SELECT country FROM last ORDER BY v DESC, country LIMIT 10)
   UNION
@@ -251,6 +259,7 @@ ANNUAL_SQL = {
     "annual_supplier_concentration": ANNUAL_SUPPLIER_CONCENTRATION_SQL,
     "featured_with_others": FEATURED_WITH_OTHERS_SQL,
     "featured_trend": FEATURED_TREND_SQL,
+    "partner_share_trend": PARTNER_SHARE_TREND_SQL,
     "unit_value": UNIT_VALUE_SQL,
     "untranslated_names": UNTRANSLATED_NAMES_SQL,
     "annual_year_files": ANNUAL_YEAR_FILES_SQL,

@@ -109,3 +109,18 @@ def arrival_keys():
 
 def arrival_measures():
     return [F.count(F.lit(1)).alias("files"), F.sum("n_bytes").cast("long").alias("bytes")]
+
+
+def catalog_coverage(fact: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalogue product: months with imports and exports, first and last month, and months without any row between."""
+    months = fact.groupBy("hs6", "date").agg(
+        F.bool_or(F.col("direction") == "I").alias("imports"), F.bool_or(F.col("direction") == "E").alias("exports"))
+    span = F.months_between(F.max("date"), F.min("date")).cast("long") + 1
+    seen = months.groupBy("hs6").agg(
+        F.count_if("imports").alias("import_months"), F.count_if("exports").alias("export_months"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        (span - F.count(F.lit(1))).alias("gap_months"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("import_months", "export_months")]
+    return catalog.join(seen, "hs6", "left").select(
+        F.col("ordinal").cast("int").alias("ordinal"), "hs6", "en_name", "category", *counts,
+        "first_date", "last_date", F.coalesce("gap_months", F.lit(0)).alias("gap_months"))

@@ -62,8 +62,9 @@ class MonthlyBuild:
     def csv_lines(self) -> DataFrame:
         """Lines of the monthly files, spread over the cores once and shared
         by the layout and record stages (one scan, one exchange)."""
-        return spread(self.landing.lines.join(
-            self.csv_files.select("file_id"), "file_id", "left_semi"), self.landing.lines)
+        lines, scan = self.landing.lines, self.landing.line_scan
+        return spread(lines.join(self.csv_files.select("file_id"), "file_id", "left_semi"),
+                      lines if scan is None else scan)
 
     @cached_property
     def layouts(self) -> DataFrame:

@@ -11,7 +11,7 @@ A landing folder holds five Parquet tables:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +29,18 @@ def file_name(path_col="path"):
 
 @dataclass
 class Landing:
-    """The landed tables of one folder, read lazily."""
+    """The landed tables of one folder, read lazily.
+
+    ``line_scan`` is the stored table that ``lines`` derive from, where they
+    are not that table themselves.
+    """
 
     files: DataFrame
     lines: DataFrame
     workbook_rows: DataFrame
     catalog: DataFrame
     name_map: DataFrame
+    line_scan: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Landing":
@@ -50,7 +55,7 @@ class Landing:
     def arrived_by(self, as_of) -> "Landing":
         """The landing as it stood at ``as_of``: later files are left out."""
         files = self.files.where(F.col("arrived_at") <= F.lit(as_of).cast("timestamp_ntz"))
-        return Landing(files, self.lines, self.workbook_rows, self.catalog, self.name_map)
+        return replace(self, files=files)
 
     def monthly_files(self) -> DataFrame:
         """Landed monthly extracts: paths ending in ``.csv``."""

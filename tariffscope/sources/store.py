@@ -5,14 +5,14 @@
 
 Writers never replace existing data: a target that exists is an error, so
 callers write each run to a new folder.
-* ``load_fact``: Parquet if present, else the CSV copy, with the fixed schema.
+* ``load_fact``: the stored fact with its fixed schema; ``load_fact_or_copy``
+  reads the CSV copy where there is no stored fact.
 * ``write_report_csv``: a report as UTF-8 CSV with a byte-order mark and a
   header, as report files are delivered.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,18 +40,41 @@ def write_fact(fact: DataFrame, path: str, csv_path: str | None = None,
         write_csv(load_fact(fact.sparkSession, path, fact.schema).orderBy(*order), csv_path)
 
 
-def load_fact(spark: SparkSession, path: str, schema: T.StructType,
-              csv_path: str | None = None) -> DataFrame:
-    """Read the stored fact, which may have no rows yet, with its fixed schema.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever storage ``path`` names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    Where there is no Parquet folder, the CSV copy is read, if given.
+
+def load_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the stored fact, which may have no rows yet, with its fixed schema."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def load_fact_or_copy(spark: SparkSession, path: str, csv_path: str, schema: T.StructType) -> DataFrame:
+    """Read the stored fact or, where there is none, its CSV copy, value by value the same.
+
+    Fails with ``FileNotFoundError`` where neither exists.
+    """
+    if path_exists(spark, path):
+        return load_fact(spark, path, schema)
+    if path_exists(spark, csv_path):
+        return read_csv(spark, csv_path, schema)
+    raise FileNotFoundError(f"There is neither a stored fact in {path} nor a CSV copy of it in {csv_path}.")
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote; without a schema, all columns are text.
+
+    A record may span lines, since texts hold line breaks.  Spark then reads
+    each file in one task, so the number of files sets the parallelism, and
+    ``write_csv`` writes one per task.  An empty cell is null, a quoted one an
+    empty text.
     """
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException:
-        if not csv_path:
-            raise
-        return spark.read.schema(schema).option("header", True).option("escape", '"').csv(csv_path)
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("multiLine", True).option("lineSep", "\n").option("nullValue", "\u0000")
+              .option("encoding", "UTF-8"))
+    return (reader.schema(schema) if schema else reader).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
@@ -84,6 +107,6 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report CSV back as text columns; the mark is dropped from the
     first column's name."""
-    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    df = read_csv(spark, path)
     first = df.columns[0]
     return df.withColumnRenamed(first, first.lstrip(BOM))

@@ -37,7 +37,7 @@ from ..plans.audit import arrival_keys, arrival_measures
 from ..plans.monthly import MonthlyBuild
 from ..schemas import ANNUAL_FACT, DISTINCT_BY, LANDING_FILES, MONTHLY_FACT
 from ..sources.landing import Landing
-from ..sources.store import load_fact
+from ..sources.store import load_fact, path_exists
 
 
 def arrivals_stream(spark: SparkSession, manifest_dir: str,
@@ -50,14 +50,7 @@ def arrivals_stream(spark: SparkSession, manifest_dir: str,
     return reader.parquet(manifest_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _run(stream_writer, checkpoint: str) -> None:
+def run_to_end(stream_writer, checkpoint: str) -> None:
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -74,13 +67,13 @@ class MonthlyRefresh:
         self.checkpoint = f"{store}/_checkpoints/monthly"
 
     def stored_fact(self) -> DataFrame | None:
-        if not _exists(self.spark, self.fact_path):
+        if not path_exists(self.spark, self.fact_path):
             return None
         return load_fact(self.spark, self.fact_path, MONTHLY_FACT)
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         new = arrivals.where(F.col("path").endswith(".csv")).dropDuplicates(["file_id"])
-        if _exists(self.spark, self.status_path):
+        if path_exists(self.spark, self.status_path):
             done = self.spark.read.parquet(self.status_path).select("file_id")
             new = new.join(done, "file_id", "left_anti")
         landing = Landing(new, self.lines, None, self.catalog, None)
@@ -103,7 +96,7 @@ class MonthlyRefresh:
             build.tagged.unpersist()
 
     def run(self, arrivals: DataFrame) -> None:
-        _run(arrivals.writeStream.foreachBatch(self.process), self.checkpoint)
+        run_to_end(arrivals.writeStream.foreachBatch(self.process), self.checkpoint)
 
 
 class AnnualRefresh:
@@ -126,7 +119,7 @@ class AnnualRefresh:
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         new = arrivals.where(F.col("path").endswith(".xlsx")).dropDuplicates(["file_id"])
-        if _exists(self.spark, self.log_path):
+        if path_exists(self.spark, self.log_path):
             log = self.spark.read.parquet(self.log_path)
             new = new.join(log.select("file_id"), "file_id", "left_anti")
             if new.isEmpty():
@@ -149,7 +142,7 @@ class AnnualRefresh:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in ANNUAL_FACT.fields])
 
     def run(self, arrivals: DataFrame) -> None:
-        _run(arrivals.writeStream.foreachBatch(self.process), self.checkpoint)
+        run_to_end(arrivals.writeStream.foreachBatch(self.process), self.checkpoint)
 
 
 def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
@@ -179,7 +172,7 @@ def run_category_totals(spark: SparkSession, fact_path: str, out_path: str,
     facts = spark.readStream.schema(MONTHLY_FACT).parquet(fact_path)
     totals = facts.groupBy("date", "direction", "category").agg(
         F.sum("value_kusd").cast("decimal(38,6)").alias("value_kusd"))
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_publish_to(out_path)),
+    run_to_end(totals.writeStream.outputMode("complete").foreachBatch(_publish_to(out_path)),
          checkpoint)
 
 
@@ -187,6 +180,6 @@ def run_arrivals_by_day(spark: SparkSession, arrivals: DataFrame, out_path: str,
                         checkpoint: str) -> None:
     """Files and bytes per arrival day and source, as a stateful stream."""
     counts = arrivals.groupBy(*arrival_keys()).agg(*arrival_measures())
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_to(out_path)),
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(_publish_to(out_path)),
          checkpoint)
 

@@ -23,6 +23,7 @@ RUNNERS = {
     "annual_supplier_concentration": jobs.annual_supplier_concentration,
     "featured_with_others": jobs.featured_with_others,
     "featured_trend": jobs.featured_trend,
+    "partner_share_trend": jobs.partner_share_trend,
     "unit_value": jobs.unit_value,
     "untranslated_names": jobs.untranslated_names,
     "annual_year_files": jobs.annual_year_files,

@@ -5,16 +5,17 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tariffscope import jobs
 from tariffscope.functions.decoding import split_record
 from tariffscope.functions.rawfiles import WORKBOOK_ROWS, workbook_batches
 from tariffscope.plans import annual as A
 from tariffscope.plans import monthly_reports as M
-from tariffscope.schemas import ANNUAL_FACT, MONTHLY_FACT
+from tariffscope.schemas import ANNUAL_FACT, MONTHLY_FACT, PARTNER_DETAIL
 from tariffscope.sources.folder import unreadable_workbooks
 from tariffscope.sources.landing import Landing
-from tariffscope.sources.store import load_fact, write_fact
+from tariffscope.sources.store import load_fact, load_fact_or_copy, write_fact
 from tariffscope.streaming.refresh import AnnualRefresh, arrivals_stream
 
 from .conftest import tables
@@ -32,7 +33,8 @@ def annual(spark, rows):
 
 
 def test_records_with_returns_and_long_cells():
-    assert split_record("a,b\rc,\r") == ["a", "b\rc", None]
+    assert split_record("a,b\rc,\r") == ["a", "b\rc", "\r"]
+    assert split_record("a,") == ["a", None]
     assert split_record('"x,\r",' + "y" * 200_000) == ["x,\r", "y" * 200_000]
 
 
@@ -58,13 +60,25 @@ def test_headline_without_figures(spark, rows):
 
 
 def test_stored_copies_equal_the_fact(spark, tmp_path):
-    fact = monthly(spark, [(2, "I", "850760", " padded ", 1), (1, "I", "850760", 'q"uo,te\\', 2), (3, "E", "850760", None, 3)])
+    labels = [" padded ", 'q"uo,te\\', None, "two\nlines", "\r", "a\r\nb", "NA", "null", "#", "", "'", "\\", '"', "\u3000台灣"]
+    fact = monthly(spark, [(1 + i % 12, "I", "850760", c, i) for i, c in enumerate(labels)])
+    fact = fact.unionByName(fact.withColumn("net_weight_mt", F.lit(0).cast("decimal(24,6)")))
     write_fact(fact, f"{tmp_path}/fact", f"{tmp_path}/csv")
     want = Counter(tuple(r) for r in fact.collect())
     assert Counter(tuple(r) for r in load_fact(spark, f"{tmp_path}/fact", MONTHLY_FACT).collect()) == want
-    copy = load_fact(spark, f"{tmp_path}/missing", MONTHLY_FACT, f"{tmp_path}/csv").collect()
-    assert Counter(tuple(r) for r in copy) == want
-    assert [r.month for r in copy] == [1, 2, 3]
+    copy = load_fact_or_copy(spark, f"{tmp_path}/missing", f"{tmp_path}/csv", MONTHLY_FACT)
+    assert Counter(tuple(r) for r in copy.collect()) == want
+    assert [f.dataType for f in copy.schema] == [f.dataType for f in MONTHLY_FACT]
+    assert [r.date for r in copy.collect()] == sorted(r.date for r in fact.collect())
+
+
+def test_the_stored_fact_comes_before_its_copy(spark, tmp_path):
+    write_fact(monthly(spark, [(1, "I", "850760", "Peru", 1)]), f"{tmp_path}/fact", f"{tmp_path}/csv")
+    write_fact(monthly(spark, []), f"{tmp_path}/empty", f"{tmp_path}/empty_csv")
+    assert load_fact_or_copy(spark, f"{tmp_path}/empty", f"{tmp_path}/csv", MONTHLY_FACT).count() == 0
+    assert load_fact_or_copy(spark, f"{tmp_path}/none", f"{tmp_path}/empty_csv", MONTHLY_FACT).count() == 0
+    with pytest.raises(FileNotFoundError, match="neither a stored fact"):
+        load_fact_or_copy(spark, f"{tmp_path}/none", f"{tmp_path}/nothing", MONTHLY_FACT)
 
 
 def test_empty_facts_can_be_stored(spark, tmp_path):
@@ -72,6 +86,37 @@ def test_empty_facts_can_be_stored(spark, tmp_path):
     assert load_fact(spark, f"{tmp_path}/fact", MONTHLY_FACT).count() == 0
 
 
+def test_partners_without_a_name_take_no_rank(spark):
+    fact = annual(spark, [(2024, None, 900), (2024, "Peru", 5), (2024, "Taiwan", 3), (2023, None, 1)])
+    tables_ = {r.year: tuple(r)[1:] for r in A.ranking_table(fact).collect()}
+    assert tables_[2024] == ("Peru", 5, "Taiwan", 3, None, None, 2, 3)
+    assert tables_[2023] == (None,) * 7 + (0,)
+    prices = {(r.country, r.year): r.usd_per_t for r in A.unit_value(fact, n=1).collect()}
+    assert prices == {("Peru", 2024): 5000, ("Peru", None): 5000}
+    shares = {(r.country, r.year): r.share_pct for r in A.partner_share_trend(fact, n=1).collect()}
+    assert shares == {("Peru", 2024): 100 * 5 / 908, ("Peru", 2023): 0}
+
+
+def test_supplier_reports_read_the_fact_once(spark, tmp_path):
+    annual(spark, [(2024, "Peru", 5)]).write.parquet(f"{tmp_path}/fact")
+    fact = load_fact(spark, f"{tmp_path}/fact", ANNUAL_FACT)
+    for report in (A.featured_with_others, A.featured_trend, A.partner_share_trend, A.unit_value):
+        assert report(fact)._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+def test_mirror_comparison(spark):
+    fact = annual(spark, [(2023, "Taiwan", 1), (2024, "Peru", 1)]).unionByName(
+        annual(spark, [(2025, "Peru", 1)]).withColumn("months", F.lit(3)))
+    detail = spark.createDataFrame(
+        [(2024, "?", "Taiwan", "8507", "d", Decimal(10), None), (2024, "3 month", "Taiwan", "850760", "d", Decimal(5), Decimal(2)),
+         (2025, "?", "Taiwan", "8507", "d", Decimal(9), Decimal(9))], PARTNER_DETAIL)
+    exports = monthly(spark, [(1, "E", "850760", "烏克蘭", 7), (2, "E", "850710", "烏克蘭", 1), (2, "E", "850760", "波蘭", 3),
+                              (2, "E", "280530", "烏克蘭", 50), (2, "I", "850760", "捷克", 60), (2, "E", "850760", "Ukraine", 70)])
+    got = {r.year: {c: int(v) for c, v in r.asDict().items() if v} for r in A.mirror_comparison(fact, detail, exports).collect()}
+    assert got == {2023: {"year": 2023},
+                   2024: {"year": 2024, "importer_kusd": 15, "importer_t": 2, "ua_kusd": 8, "pl_kusd": 3}}
+
+
 def test_partners_without_a_name_count(spark):
     fact = annual(spark, [(2023, None, 5), (2024, None, 7), (2024, "Peru", 2)])
     cells = {(r.country, r.year): int(r.value_kusd) for r in A.country_year_matrix(fact).collect()}
@@ -88,10 +133,11 @@ def test_stacked_totals(spark):
 
 
 def test_band_changes(spark):
-    fact = monthly(spark, [(1, "I", "850760", "China", 80), (1, "I", "850760", "Peru", 20)])
-    assert jobs.M.focus_share_by_product_year(fact).count() == 1
-    changes = M.dependency_band_changes(M.focus_share_by_product_year(fact)).first().asDict()
-    assert "high" in changes.values()
+    shares = spark.createDataFrame([("850760", 2022, 39.94), ("850760", 2023, 69.95), ("850760", 2024, 90.0), ("850790", 2024, 5.0)],
+                                   "hs6 string, year int, share_pct double")
+    got = {(r.hs6, r.year): (r.band, r.prev_band, r.changed) for r in M.dependency_band_changes(shares).collect()}
+    assert got == {("850760", 2022): ("low", None, False), ("850760", 2023): ("high", "low", True),
+                   ("850760", 2024): ("high", "high", False), ("850790", 2024): ("low", None, False)}
 
 
 def test_unreadable_workbooks_are_reported(spark):

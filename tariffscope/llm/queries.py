@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.llm import copied_passages as passages
-from tariffscope.llm import exact_dedup, extraction, mixing, ngram_join, packing, quality
+from tariffscope.llm import exact_dedup, extraction, mixing, ngram_join, packing, prefix_forest, quality
 from tariffscope.llm import repeated_bytes as strings
 from tariffscope.llm import vector_links as vectors
 
@@ -62,6 +62,12 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectors.similar_vectors(_table(spark, tables_dir, "embeddings"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return prefix_forest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and classes of all documents whose sets of five-word n-grams are similar by 0.8 or more."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"))

@@ -37,7 +37,7 @@ SAME_ON = 5
 #: Elements whose content is no text for readers.
 _SILENT = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"<!--.*?(?:-->|\Z)|<({_SILENT})(?=[\s/>])[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that stay inside a line of text.
@@ -49,13 +49,18 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = set("ul ol dl table section article main div body form aside nav header footer blockquote".split())
 
-_MAIN = re.compile(r"^(?:article|main)\b|[.](?:main|article|article-?body|entry-?content|post-?content|post-?body)(?=[.]|$)")
-_ASIDE = re.compile(
-    r"^(?:nav|footer|aside|form|button|menu|dialog|head)\b|[.](?:\w+-)*(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?"
-    r"|promo|menu|nav|navbar|navigation|breadcrumbs?|sidebar|aside|footer|cookies?|consent|notice|alert|popup|modal"
-    r"|comments?|replies|reply|disqus|share|social|related|recommended|newsletter|subscribe|signup|login|search|toolbar"
-    r"|widget|complementary|contentinfo)(?:-\w+)*(?=[.]|$)")
-_HEADER = re.compile(r"^header\b|[.](?:(?:site|page|top)-?header|header|masthead)(?=[.]|$)")
+_MAIN = re.compile(r"^(?:article|main)\b(?!-)|[.](?:main|article|article-?body|entry-?content|post-?content|post-?body)(?=[.]|$)")
+#: Elements and names of surroundings.
+_ASIDE_TAG = re.compile(r"^(?:nav|footer|aside|form|button|menu|dialog|head)(?=[.]|$)")
+_ASIDE_NAMES = (
+    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|menu|nav|navbar|navigation|breadcrumbs?|sidebar|aside"
+    r"|footer|cookies?|consent|notice|alert|popup|modal|comments?|replies|reply|disqus|share|social|related|recommended"
+    r"|newsletter|subscribe|signup|login|search|toolbar|widget|complementary|contentinfo)")
+_ASIDE = re.compile(rf"[.](?:\w+-)*{_ASIDE_NAMES}(?:-\w+)*(?=[.]|$)")
+#: On an article and what holds it, longer names such as has-sidebar or comments-open only describe the page.
+_ASIDE_ITSELF = re.compile(
+    rf"[.](?:div-)?{_ASIDE_NAMES}(?:-(?:area|bar|body|box|block|container|content|form|item|list|section|thread|wrapper))?(?=[.]|$)")
+_HEADER = re.compile(r"^header(?=[.]|$)|[.](?:(?:site|page|top)-?header|header|masthead)(?=[.]|$)")
 
 
 @lru_cache(maxsize=10_000)
@@ -90,12 +95,12 @@ def read_page(source: str) -> tuple[str, list[tuple[int, str]]]:
                 text.append(" ")
             continue
         flush()
-        open_tags = [t for t, _ in stack]
         if found[2]:
-            if tag in open_tags:
-                del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
+            opened = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), None)
+            if opened:
+                del stack[opened:]
             continue
-        if open_tags[-1] == "p":
+        if stack[-1][0] == "p":
             stack.pop()
         elif tag in _ENDS:
             for k in range(len(stack) - 1, 0, -1):
@@ -127,58 +132,95 @@ def read_page(source: str) -> tuple[str, list[tuple[int, str]]]:
     return "\n".join(f"{depth[s]} {kinds[s]}" for s in order), [(place[s], t) for s, t in blocks]
 
 
-def _tree(slots: str) -> tuple:
-    """(kind, number, children) of the first slot, from lines of depth and kind."""
-    levels: list[list] = []
+def _children(slots: str) -> tuple[list[str], list[dict[str, int]]]:
+    """The kind of each slot and its children by kind, in order, from lines of depth and kind."""
+    kinds, children, path = [], [], []
     for number, line in enumerate(slots.split("\n")):
         depth, kind = line.split(" ", 1)
-        node = [kind, number, []]
-        del levels[int(depth):]
-        if levels:
-            levels[-1][2].append(node)
-        levels.append(node)
-    return levels[0]
-
-
-def match_trees(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the largest number of nodes that pair up in order, and the pairs."""
-    if a[0] != b[0]:
-        return 0, []
-    best = [[(0, None)] * (len(b[2]) + 1) for _ in range(len(a[2]) + 1)]
-    for i, x in enumerate(a[2], 1):
-        for j, y in enumerate(b[2], 1):
-            size, pairs = match_trees(x, y)
-            options = [(best[i - 1][j][0], (i - 1, j, [])), (best[i][j - 1][0], (i, j - 1, []))]
-            if size:
-                options.append((best[i - 1][j - 1][0] + size, (i - 1, j - 1, pairs)))
-            best[i][j] = max(options, key=lambda option: option[0])
-    size, step = best[-1][-1]
-    pairs = [(a[1], b[1])]
-    while step:
-        i, j, more = step
-        pairs += more
-        step = best[i][j][1]
-    return size + 1, pairs
+        del path[int(depth):]
+        if path:
+            children[path[-1]][kind] = number
+        path.append(number)
+        kinds.append(kind)
+        children.append({})
+    return kinds, children
+
+
+def heaviest_ascent(places: list[int], weights: list[int]) -> list[int]:
+    """Indexes of the heaviest selection of ``places`` that ascends; all are different and below some bound."""
+    best, before = [(0, -1)] * (max(places, default=0) + 2), []  # of each range of places: weight and last index
+    for i, (place, weight) in enumerate(zip(places, weights)):
+        found, at = (0, -1), place
+        while at > 0:
+            found, at = max(found, best[at]), at & (at - 1)
+        before.append(found[1])
+        at = place + 1
+        while at < len(best):
+            best[at], at = max(best[at], (found[0] + weight, i)), at + (at & -at)
+    at, chosen = len(best) - 1, (0, -1)
+    while at > 0:
+        chosen, at = max(chosen, best[at]), at & (at - 1)
+    i, path = chosen[1], []
+    while i >= 0:
+        path.append(i)
+        i = before[i]
+    return path[::-1]
+
+
+def match_trees(a: str, b: str) -> list[tuple[int, int]]:
+    """Simple tree matching: the most slots of two pages that pair up in order, under paired parents.
+
+    Siblings have different kinds, so a slot has one possible partner at most,
+    and the siblings to pair are a heaviest ascending selection.
+    """
+    (kinds, of_a), (other, of_b) = _children(a), _children(b)
+    pairs = [(0, 0)] if kinds[0] == other[0] else []
+    for x, y in pairs:  # grows while it is read: parents come before their children
+        pairs += [(child, of_b[y][kind]) for kind, child in of_a[x].items() if kind in of_b[y]]
+    size, chosen = {}, {}
+    for x, y in reversed(pairs):
+        shared = [child for kind, child in of_a[x].items() if kind in of_b[y]]
+        rank = {child: n for n, child in enumerate(of_b[y].values())}
+        partner = [of_b[y][kinds[child]] for child in shared]
+        picked = heaviest_ascent([rank[p] for p in partner], [size[child] for child in shared])
+        chosen[x] = [(shared[i], partner[i]) for i in picked]
+        size[x] = 1 + sum(size[shared[i]] for i in picked)
+    matched = pairs[:1]
+    for x, _ in matched:
+        matched += chosen[x]
+    return matched
 
 
 @lru_cache(maxsize=10_000)
 def aligned(slots: str, reference: str) -> list[int]:
     """For each slot of a page its slot in the reference, or -1."""
     place = [-1] * (slots.count("\n") + 1)
-    for own, other in match_trees(_tree(slots), _tree(reference))[1]:
+    for own, other in match_trees(slots, reference):
         place[own] = other
     return place
 
 
 def content_slots(slots: str, template: list[bool]) -> list[bool]:
     """Which slots of a page hold its main text, given those that belong to the template."""
+    lines = [line.split(" ", 1) for line in slots.split("\n")]
+    holds, path = [False] * len(lines), []
+    for number, (depth, kind) in enumerate(lines):
+        del path[int(depth):]
+        path.append(number)
+        if _MAIN.search(kind):
+            for above in reversed(path):
+                if holds[above]:
+                    break
+                holds[above] = True
     main, aside, path = [], [], []
-    for line in slots.split("\n"):
-        depth, kind = line.split(" ", 1)
+    for number, (depth, kind) in enumerate(lines):
         del path[int(depth):]
         inside, out = path[-1] if path else (False, False)
         inside = inside or bool(_MAIN.search(kind))
-        out = out or bool(_ASIDE.search(kind)) or (not inside and bool(_HEADER.search(kind)))
+        if not kind.startswith(("html", "body")):
+            names = _ASIDE_ITSELF if holds[number] else _ASIDE
+            out = (out or bool(_ASIDE_TAG.search(kind)) or bool(names.search(kind))
+                   or (not inside and bool(_HEADER.search(kind))))
         path.append((inside, out))
         main.append(inside)
         aside.append(out)
@@ -225,11 +267,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
         .withColumn("article", _content("slots", "place", F.lit(None).cast("array<int>"))), "places")
 
     texts = read.select("host", "slots", F.transform(
-        F.array_distinct(F.col("blocks.slot")), lambda s: F.struct(s.alias("slot"), F.xxhash64(
-            F.filter("blocks", lambda b: b["slot"] == s)).alias("hash"), F.xxhash64(F.transform(
-                F.filter("blocks", lambda b: b["slot"] == s), lambda b: b["text"])).alias("words"))).alias("held"))
+        F.array_distinct(F.col("blocks.slot")), lambda s: F.struct(s.alias("slot"), F.xxhash64(F.transform(
+            F.filter("blocks", lambda b: b["slot"] == s), lambda b: b["text"])).alias("hash"))).alias("held"))
     article = F.xxhash64(F.transform(
-        F.filter("held", lambda h: F.element_at("article", h["slot"] + 1)), lambda h: h["words"]))
+        F.filter("held", lambda h: F.element_at("article", h["slot"] + 1)), lambda h: h["hash"]))
     kept = (texts.join(places, ["host", "slots"])
             .select("host", "place", article.alias("article"), F.explode("held").alias("h"))
             .select("host", "article", F.element_at("place", F.col("h.slot") + 1).alias("slot"),

@@ -2,6 +2,10 @@
 
 import hashlib
 import os
+import random
+import time
+from itertools import combinations, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -11,6 +15,7 @@ from tariffscope.llm import chat, extraction, quality
 from tariffscope.llm.templates import TemplateError, compile_template, escape, unescape
 
 from ..conftest import tables
+from .mixed_texts import mixed_texts
 from .rows import documents, odd_texts, words
 
 
@@ -129,3 +134,60 @@ def test_pipeline(spark, tmp_path):
         assert np.frombuffer(p.ids, "<u4").tolist() == whole[p.start:p.start + p.length]
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs.limit(0), str(tmp_path)).count()
+
+
+def test_quality_leaves_code_tables_queries_and_formulas_alone(spark):
+    docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet")
+    labels = spark.read.parquet(tables("sf0.01") + "/labels.parquet")
+    added = mixed_texts(75)
+    rows = spark.createDataFrame([(10**9 + i, text) for i, text in enumerate(added)], "doc_id long, text string")
+    scored = quality.score_quality(docs.select("doc_id", "text").unionByName(rows), labels)
+    kept = {r.doc_id for r in scored.where("kept").collect()}
+    judged = labels.collect()
+    fit = {r.doc_id for r in judged if r.quality == 1 and r.toxic == 0}
+    unfit = {r.doc_id for r in judged if r.quality == 0 or r.toxic == 1}
+    assert len(fit & kept) >= 0.97 * len(fit) and len(unfit - kept) >= 0.8 * len(unfit)
+    for k in range(0, len(added), 75):
+        assert sum(10**9 + i in kept for i in range(k, k + 75)) >= 60
+
+
+def content(page, template=()):
+    slots, blocks = extraction.read_page(page)
+    kept = extraction.content_slots(slots, [k in template for k in range(slots.count("\n") + 1)])
+    return [text for slot, text in blocks if kept[slot]]
+
+
+def test_names_that_describe_the_page_keep_the_article():
+    page = ("<html class='no-sidebar'><body class='has-sidebar'><div class='sidebar-right'><article class='comments-open category-social'>"
+            "<svg-icon></svg-icon><h1>Title</h1><p>Text</p></article></div><div class='sidebar'>Other</div></body></html>")
+    assert content(page) == ["Title", "Text"]
+    page = ("<main><p>Text</p><div class='comments-area'><article class='comment-body' id='div-comment-3'>Nice!</article></div></main>")
+    assert content(page) == ["Text"]
+
+
+def test_deep_and_wide_pages_are_quick():
+    names = map("".join, product(ascii_lowercase, ascii_lowercase, "abcdefgh"))
+    for page in ("<div>" * 5000 + "x" + "</div>" * 5000, "".join(f"<div id='{name}'>x</div>" for name in names)):
+        slots, other = extraction.read_page(page)[0], extraction.read_page("<h1>y</h1>" + page)[0]
+        started = time.monotonic()
+        assert len(extraction.match_trees(other, slots)) == slots.count("\n") + 1
+        assert time.monotonic() - started < 5
+
+
+def test_the_heaviest_ascent():
+    rng = random.Random(1)
+    for _ in range(500):
+        places = rng.sample(range(12), rng.randrange(8))
+        weights = [rng.randrange(1, 5) for _ in places]
+        ascents = [c for n in range(len(places) + 1) for c in combinations(range(len(places)), n)
+                   if all(places[a] < places[b] for a, b in zip(c, c[1:]))]
+        got = tuple(extraction.heaviest_ascent(places, weights))
+        assert got in ascents and sum(weights[i] for i in got) == max(sum(weights[i] for i in c) for c in ascents)
+
+
+def test_only_varying_slots_stay_without_telling_names(spark):
+    # Pages made up for this test: one template of plain elements, some with an extra box.
+    page = "<div id='q'><b>Brand</b></div>{1}<div id='r'><h1>Title {0}</h1><p>Text {0}</p></div><div id='s'><p>Imprint</p></div>"
+    rows = [(i, f"https://a.example/{i}", page.format(i, "<div id='t'>Extra</div>" if i % 3 else "")) for i in range(12)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extraction.main_texts(table).collect()} == {i: f"Title {i}\nText {i}" for i in range(12)}

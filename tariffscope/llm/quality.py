@@ -1,11 +1,13 @@
 """Quality filter from weak labels.
 
 Several heuristic labellers look at every document: repeated words, shouting,
-symbols, words without letters, exclamation marks, and word beginnings that a
-labelled sample knows mostly from toxic documents.  Each flags a document or
-abstains.  Expectation-maximisation estimates from the flags of the whole
-corpus how often each labeller is right, and gives every combination of flags
-a probability of being unfit.  With these as labels, a linear scorer is
+words with a tail of equal symbols, separators between all words, exclamation
+marks, and word beginnings that a labelled sample knows mostly from toxic
+documents.  They look for damaged prose, and leave code, formulas and tables of
+numbers alone.  Each flags a document or abstains.  Expectation-maximisation
+estimates from the flags of the whole corpus how often each labeller is right,
+a labelled sample tells how often it is wrong, and both give every combination
+of flags a probability of being unfit.  With these as labels, a linear scorer is
 trained on hashed features of a bounded sample: beginnings of words, and the
 flags themselves.  The scorer decides over every document.
 
@@ -38,8 +40,10 @@ FEATURES = 1 << 18
 TOXIC_STARTS, BEGINNINGS = (4, 5, 6, 7, 8), (5, 7)
 #: Share of toxic documents among those with a beginning: for one such word to count, and for two.
 SURE, LIKELY = 0.95, 0.7
-#: How often a labeller flags a fit document at most.
-WRONG = 0.002
+#: How often a labeller flags a fit document if none is labelled, and how many labelled ones that assumption weighs.
+WRONG, ASSUMED = 0.002, 100
+#: How many labelled documents with the same flags the estimate for a combination weighs.
+MODELLED = 20
 LABELLERS = ("repeats", "shouts", "symbols", "separators", "exclaims", "toxic_word", "toxic_words")
 
 _LETTER = np.zeros(256, np.uint8)
@@ -69,12 +73,18 @@ def describe(data: np.ndarray, ends: np.ndarray, known: Known) -> tuple[np.ndarr
     values = rolling.Hasher(rolling._BYTE_VALUES[data]).between(first, end)
     again = np.concatenate([[False], values[1:] == values[:-1]])[:len(values)]
     letter = np.concatenate([[0], np.cumsum(_LETTER[data] > 0)])
+    letters = letter[end] - letter[first]
+    digits = (data >= 48) & (data <= 57)
     upper = _per_text((data >= 65) & (data <= 90), ends)
     lower = _per_text((data >= 97) & (data <= 122), ends)
-    flags = [_per_text(again, at) > 0.1 * words,
-             (upper > lower) & (words >= 3),
-             _per_text(_SYMBOL[data], ends) > 0.3 * words,
-             _per_text(letter[end] == letter[first], at) > 0.2 * words,
+    tail = data[np.maximum(end - 1, 0)]
+    tailed = (end - first > 3) & _SYMBOL[tail] & (tail == data[end - 2]) & (tail == data[end - 3])
+    lone = np.zeros(len(first), bool)  # between words, and the same as the separator before
+    lone[2:] = (letters[2:] == 0) & ~digits[first[2:]] & (values[2:] == values[:-2]) & (letters[1:-1] > 2)
+    flags = [_per_text(again & (letters > 0), at) > 0.1 * words,
+             (upper > lower) & (words >= 3) & (_per_text(_SYMBOL[data], ends) <= 0.1 * words),
+             _per_text(tailed & (letters > 0), at) > 0.1 * words,
+             _per_text(lone, at) > 0.1 * words,
              _per_text(data == 33, ends) > 0.5 * words]
     (*starts, whole), where = _starts(data, ends, TOXIC_STARTS)
     share = np.max([known.share(s) for s in starts], axis=0)
@@ -84,7 +94,7 @@ def describe(data: np.ndarray, ends: np.ndarray, known: Known) -> tuple[np.ndarr
     flags += [np.bincount(text[share[word] >= SURE], minlength=len(words)) > 0,
               np.bincount(pairs, minlength=len(words)) > 1]
     flags = np.stack(flags, axis=1)
-    flags[np.diff(letter[ends]) + _per_text((data >= 48) & (data <= 57), ends) == 0] = True
+    flags[np.diff(letter[ends]) + _per_text(digits, ends) == 0] = True
     features = np.concatenate([starts[TOXIC_STARTS.index(n)] % np.uint64(FEATURES) for n in BEGINNINGS])
     return flags, features.astype(np.int64), np.tile(np.repeat(np.arange(len(words)), np.diff(where)), len(BEGINNINGS))
 
@@ -130,22 +140,27 @@ def _known_starts(candidates: np.ndarray):
     return known
 
 
-def toxic_beginnings(docs: DataFrame, labels: DataFrame) -> Known:
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text``, ``toxic`` and ``unfit`` (0 or 1) of at most ``LABELLED`` labelled documents, chosen by hash."""
+    sample = stored(labels.where("doc_id is not null and toxic is not null and quality is not null")
+                    .groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
+                    .orderBy(F.xxhash64("_id")).limit(LABELLED), "labelled")  # bounded, so it can be broadcast
+    unfit = ((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int")
+    return stored(docs.select("doc_id", F.col("text").cast("string")).join(
+        F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "toxic", unfit.alias("unfit")), "labelled_texts")
+
+
+def toxic_beginnings(labelled: DataFrame) -> Known:
     """Beginnings of words that labelled documents show to be typical of toxic ones.
 
     A beginning must occur in several toxic documents and before more
     different words than chance explains, since copies of one document repeat
     all its rare words.
     """
-    usable = labels.where("doc_id is not null and toxic is not null and quality is not null "
-                          "and (toxic = 1 or quality = 1)")
-    sample = stored(usable.groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
-                    .orderBy(F.xxhash64("_id")).limit(LABELLED), "labelled")  # bounded, so it can be broadcast
-    n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    texts = labelled.where("toxic = 1 or unfit = 0")
+    n, n_toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < n_toxic < n:
         return Known(np.zeros(0, np.uint64), np.zeros(0))
-    texts = stored(docs.select("doc_id", F.col("text").cast("string")).join(
-        F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "toxic"), "labelled_texts")
     counts = (texts.where("toxic = 1").select("text")
               .mapInArrow(_toxic_starts, "start long, text long, after long").groupBy("start")
               .agg(F.countDistinct("text").alias("n"), F.countDistinct("after").alias("contexts")))
@@ -179,21 +194,23 @@ def _flags(known: Known, keep_features: bool):
     return flags
 
 
-def estimate_unfit(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray:
+def estimate_unfit(votes: np.ndarray, n: np.ndarray, fit: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of being unfit for each combination of flags, by expectation-maximisation.
 
     ``votes`` has a row of 0 and 1 per combination, ``n`` how many documents
-    show it.  A labeller's two rates are how often it flags unfit and fit documents.
+    show it, and ``fit`` how many labelled fit ones.  A labeller's two rates are
+    how often it flags unfit and fit documents.  The first is estimated from
+    all documents.  The second comes from the labelled ones, since rare flags
+    alone can't tell a right labeller from a wrong one.
     """
-    unfit, right, wrong = 0.2, np.full(votes.shape[1], 0.15), np.full(votes.shape[1], WRONG)
+    unfit, right = 0.2, np.full(votes.shape[1], 0.15)
+    wrong = (votes.T @ fit + WRONG * ASSUMED) / (fit.sum() + ASSUMED)
     for _ in range(rounds):
         odds = math.log(unfit / (1 - unfit)) + votes @ np.log(right / wrong) + (
             1 - votes) @ np.log((1 - right) / (1 - wrong))
         chance = 1 / (1 + np.exp(-odds))
         unfit = float(np.clip((n @ chance) / n.sum(), 0.001, 0.999))
-        right = (votes.T @ (n * chance) + 0.3) / (n @ chance + 1)
-        wrong = (votes.T @ (n * (1 - chance)) + 0.01) / (n @ (1 - chance) + 1)
-        right, wrong = np.clip(right, 0.001, 0.999), np.clip(wrong, 0.0001, WRONG)
+        right = np.clip((votes.T @ (n * chance) + 0.3) / (n @ chance + 1), 0.001, 0.999)
     return chance
 
 
@@ -240,15 +257,24 @@ def training_texts(texts: DataFrame) -> DataFrame:
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Known, np.ndarray]:
     """The known toxic word beginnings and the weights of the scorer."""
-    texts, known = docs.select(F.col("text").cast("string")), toxic_beginnings(docs, labels)
-    seen = texts.mapInArrow(_flags(known, keep_features=False), "votes int").groupBy("votes").count().toPandas()
-    every = (1 << len(LABELLERS)) - 1
+    texts, labelled = docs.select(F.col("text").cast("string")), labelled_texts(docs, labels)
+    known = toxic_beginnings(labelled)
+
+    def counts(some: DataFrame) -> pd.DataFrame:
+        return some.select("text").mapInArrow(_flags(known, keep_features=False), "votes int").groupBy("votes").count().toPandas()
+
+    seen, every = counts(texts), (1 << len(LABELLERS)) - 1
     seen = seen[seen["votes"] != every]  # unfit for certain, and would make all labellers seem right
     combos = (seen["votes"].to_numpy(np.int64)[:, None] >> np.arange(len(LABELLERS))) & 1
     n = seen["count"].to_numpy(float)
     if not len(n):
         return known, np.zeros(FEATURES + len(LABELLERS) + 1)
-    unfit = {every: 1.0} | dict(zip(seen["votes"].tolist(), estimate_unfit(combos.astype(float), n)))
+    fit_, unfit_ = (counts(labelled.where(f"unfit = {k}")).set_index("votes")["count"]
+                    .reindex(seen["votes"], fill_value=0).to_numpy(float) for k in (0, 1))
+    chance = estimate_unfit(combos.astype(float), n, fit_)
+    # Labelled documents with the same flags correct the estimate, which assumes that flags are independent.
+    chance = (chance * MODELLED + unfit_) / (MODELLED + fit_ + unfit_)
+    unfit = {every: 1.0} | dict(zip(seen["votes"].tolist(), chance))
     rows = training_texts(texts).mapInArrow(
         _flags(known, keep_features=True), "votes int, features array<int>").toPandas()
     votes = rows["votes"].to_numpy(np.int64)

@@ -217,6 +217,14 @@ def exports_before_after(spark, data_dir, event=WAR_BEGAN, prefix="8507"):
         partners.reconciled_fact(_current_fact(spark, data_dir)), event, prefix)
 
 
+def monthly_fact_by_route(spark, data_dir):
+    """The monthly fact with customs office and transport mode kept, stored."""
+    path = work_path(spark, "fact_by_route", unique=True)
+    fact = monthly_build(spark, data_dir).fact_by_route
+    write_fact(fact, path)
+    return load_fact(spark, path, fact.schema)
+
+
 def monthly_ingest_report(spark, data_dir):
     """Per landed CSV file: encoding, header line, records, rows kept, bad periods and status."""
     return spark.read.parquet(f"{_store_monthly(spark, data_dir)}/ingest_report")
@@ -565,6 +573,11 @@ def annual_fact_build(spark, data_dir):
     return fact
 
 
+def annual_fact_merged_partners(spark, data_dir):
+    """The annual fact with misspelt partner names translated too."""
+    return A.merged_partners(annual_fact(spark, data_dir), landing(spark, data_dir).name_map)
+
+
 def annual_fact_from_files(spark, data_dir, files=None):
     """Build the annual fact from a folder of raw XLSX workbooks, write it, and return the stored rows.
 

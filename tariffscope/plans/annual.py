@@ -106,6 +106,30 @@ def annual_fact(heading_rows: DataFrame, periods: DataFrame, names: DataFrame) -
     return out.where((F.col("value_kusd") > 0) | (F.col("net_weight_mt") > 0))
 
 
+# Latin letters and apostrophes that misspelt names have in place of the Cyrillic ones they look like.
+_LOOKALIKES = ("ABCEHIKMOPTXaceiopxy’‘ʼ`", "АВСЕНІКМОРТХасеіорху''''")
+
+
+def merged_partners(fact: DataFrame, name_map: DataFrame) -> DataFrame:
+    """The annual fact with misspelt partner names translated too.
+
+    A name that the dictionary does not hold takes the translation of an entry
+    that looks the same: equal but for padding, Latin letters and kinds of
+    apostrophe.  If such entries disagree, the smallest translation counts.
+    """
+    def spelling(name):
+        return F.translate(utrim(name), *_LOOKALIKES)
+
+    entries = name_map.where(F.col("kind") == "country")
+    known = entries.select(F.col("raw").alias("_raw")).distinct().withColumn("_known", F.lit(True))
+    alike = entries.groupBy(spelling(F.col("raw")).alias("_spelling")).agg(F.min("name").alias("_name"))
+    return (fact.join(bounded_broadcast(known), F.col("country_raw") == F.col("_raw"), "left")
+            .join(bounded_broadcast(alike), spelling(F.col("country_raw")) == F.col("_spelling"), "left")
+            .withColumn("country", F.when(F.col("_known").isNull() & F.col("_name").isNotNull(), F.col("_name"))
+                        .otherwise(F.col("country")))
+            .select(*fact.columns))
+
+
 def partner_detail(heading_rows: DataFrame, periods: DataFrame, names: DataFrame,
                    keyword: str = PARTNER_KEYWORD) -> DataFrame:
     """One partner's heading rows from all workbooks; measures stay null when

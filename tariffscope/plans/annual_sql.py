@@ -73,6 +73,19 @@ SELECT file_id, row_no, country_cell, code, description, value, weight FROM grid
 
 ANNUAL_FACT_SQL = _BASE + "SELECT * FROM fact"
 
+MERGED_PARTNERS_SQL = _BASE + """
+, alike AS (
+  SELECT translate(regexp_replace(raw, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'),
+                   'ABCEHIKMOPTXaceiopxy’‘ʼ`', 'АВСЕНІКМОРТХасеіорху''''''''') AS spelling, min(name) AS name
+  FROM names WHERE kind = 'country' GROUP BY ALL
+)
+SELECT f.year, f.months, f.country_raw,
+       CASE WHEN f.country_raw IN (SELECT raw FROM names WHERE kind = 'country') THEN f.country
+            ELSE coalesce(a.name, f.country) END AS country,
+       f.hs_code, f.value_kusd, f.net_weight_mt
+FROM fact f LEFT JOIN alike a
+  ON a.spelling = translate(f.country_raw, 'ABCEHIKMOPTXaceiopxy’‘ʼ`', 'АВСЕНІКМОРТХасеіорху''''''''')"""
+
 PARTNER_DETAIL_SQL = _BASE + "SELECT * FROM detail"
 
 PARTNER_SUMMARY_SQL = _BASE + """
@@ -260,6 +273,7 @@ ANNUAL_SQL = {
     "featured_with_others": FEATURED_WITH_OTHERS_SQL,
     "featured_trend": FEATURED_TREND_SQL,
     "partner_share_trend": PARTNER_SHARE_TREND_SQL,
+    "annual_fact_merged_partners": MERGED_PARTNERS_SQL,
     "unit_value": UNIT_VALUE_SQL,
     "untranslated_names": UNTRANSLATED_NAMES_SQL,
     "annual_year_files": ANNUAL_YEAR_FILES_SQL,

@@ -17,7 +17,7 @@ from ..functions.periods import has_period, month_start, year_month
 from ..functions.text import parse_decimal
 from ..operators.joins import bounded_broadcast
 from ..schemas import DISTINCT_BY, MONTHLY_FACT_COLUMNS
-from ..sources.extracts import file_layouts, scan_monthly, spread
+from ..sources.extracts import ROUTE_HEADERS, file_layouts, scan_monthly, spread
 from ..sources.landing import Landing
 
 # Partner labels that mean the focus partner (mainland China) in the
@@ -71,9 +71,14 @@ class MonthlyBuild:
         return file_layouts(self.csv_lines, self.csv_files)
 
     @cached_property
-    def scan(self) -> DataFrame:
+    def records(self) -> DataFrame:
         return scan_monthly(self.csv_lines, self.csv_files, self.layouts, prepared=True)
 
+    @cached_property
+    def scan(self) -> DataFrame:
+        """The decoded records with their canonical columns."""
+        return self.records.drop(*ROUTE_HEADERS)
+
     @cached_property
     def periods(self) -> DataFrame:
         """Scanned records with their parsed period."""
@@ -93,7 +98,7 @@ class MonthlyBuild:
         keeps the optimizer's constraint inference small.
         """
         cat = self.catalog.withColumnRenamed("hs6", "hs6_norm").withColumn("tracked", F.lit(True))
-        scan = self.scan.withColumn("hs6_norm", normalize_hs6(F.col("hs6")))
+        scan = self.records.withColumn("hs6_norm", normalize_hs6(F.col("hs6")))
         joined = scan.join(cat, "hs6_norm", "left")
         p = parse_periods(joined)
         file_error = ~_has("hs6") | ~has_period("present")
@@ -124,6 +129,7 @@ class MonthlyBuild:
             F.coalesce(country.isin(self.focus_labels), F.lit(False)).alias("is_focus"),
             value.cast("decimal(24,6)").alias("value_kusd"),
             weight.cast("decimal(24,6)").alias("net_weight_mt"),
+            *ROUTE_HEADERS,
         )
 
     @cached_property
@@ -138,6 +144,11 @@ class MonthlyBuild:
         """
         return self.completed(self.candidates.select(*DISTINCT_BY).distinct())
 
+    @cached_property
+    def fact_by_route(self) -> DataFrame:
+        """The fact with customs office and transport mode, so lines that differ only there all count."""
+        return self.completed(self.candidates.select(*DISTINCT_BY, *ROUTE_HEADERS).distinct())
+
     def completed(self, rows: DataFrame) -> DataFrame:
         """Add to rows with the columns ``DISTINCT_BY`` the fact's other columns, which follow from these."""
         return (rows.join(self.catalog, "hs6")

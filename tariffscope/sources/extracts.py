@@ -38,6 +38,9 @@ HEADER_ALIASES = {
     "net_weight_mt": ["淨重", "淨重(公噸)", "淨重（公噸）"],
 }
 
+# Headers of the columns that tell by which customs office and transport mode goods moved.
+ROUTE_HEADERS = {"customs_office": "關別", "transport_mode": "運輸方式"}
+
 _CHOICES = [("cp950", 1, 1), ("big5hkscs", 2, 2), ("utf-8-sig", 4, 4)]
 
 
@@ -136,6 +139,8 @@ def _map_header(layouts: DataFrame) -> DataFrame:
         hits = [F.nullif(F.array_position("header", a), F.lit(0)) for a in aliases]
         pos = F.least(*hits) if len(hits) > 1 else hits[0]
         pos_cols.append(pos.cast("int").alias(f"pos_{name}"))
+    pos_cols += [F.nullif(F.array_position("header", h), F.lit(0)).cast("int").alias(f"pos_{name}")
+                 for name, h in ROUTE_HEADERS.items()]
     out = layouts.select("*", *pos_cols)
     present = F.array_sort(F.array_compact(F.array(*[
         F.when(F.col(f"pos_{n}").isNotNull(), F.lit(n)) for n in HEADER_ALIASES])))
@@ -160,8 +165,9 @@ def scan_monthly(lines: DataFrame, files: DataFrame, layouts: DataFrame | None =
                  prepared: bool = False) -> DataFrame:
     """Every data record of every landed monthly file, as canonical strings.
 
-    Output: ``file_id, path, row_no, <canonical columns>, present``; one row
-    per non-blank line after the header, ``row_no`` being its line number.
+    Output: ``file_id, path, row_no, <canonical columns>, present`` and the
+    columns of ``ROUTE_HEADERS``; one row per non-blank line after the header,
+    ``row_no`` being its line number.
     With ``prepared``, ``lines`` are already the monthly files' spread lines.
     """
     monthly = files.where(F.col("path").endswith(".csv"))
@@ -170,12 +176,13 @@ def scan_monthly(lines: DataFrame, files: DataFrame, layouts: DataFrame | None =
     if layouts is None:
         layouts = file_layouts(csv_lines, monthly)
     keep = ["file_id", "path", "encoding", "header_line", "present"] + [
-        f"pos_{n}" for n in HEADER_ALIASES]
+        f"pos_{n}" for n in [*HEADER_ALIASES, *ROUTE_HEADERS]]
     joined = csv_lines.join(layouts.select(*keep), "file_id", "inner").where(
         F.col("line_no") > F.col("header_line"))
     records = joined.withColumn(
         "cells", decoding.decode_record(F.col("line"), F.col("encoding"), F.col("line_no"))
     ).where(F.col("cells").isNotNull())
     cells = [F.try_element_at("cells", F.col(f"pos_{n}")).alias(n) for n in SCAN_COLUMNS]
+    route = [F.nullif(F.try_element_at("cells", F.col(f"pos_{n}")), F.lit("")).alias(n) for n in ROUTE_HEADERS]
     return records.select(
-        "file_id", "path", F.col("line_no").alias("row_no"), *cells, "present")
+        "file_id", "path", F.col("line_no").alias("row_no"), *cells, "present", *route)

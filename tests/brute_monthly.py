@@ -25,6 +25,7 @@ ALIASES = {
     "出口值（千美元）": "value_kusd", "進出口值（千美元）": "value_kusd",
     "淨重": "net_weight_mt", "淨重(公噸)": "net_weight_mt", "淨重（公噸）": "net_weight_mt",
 }
+ROUTE = ["關別", "運輸方式"]
 FOCUS = {"中國大陸", "中国大陆", "China", "CHN"}
 
 
@@ -67,6 +68,7 @@ def scan(root):
             cells = next(csv.reader([rows[no]]), [])
             rec = {c: (cells[i] if i < len(cells) and cells[i] != "" else None)
                    for c, i in pos.items()}
+            rec["route"] = tuple((cells[names.index(h)] or None) if h in names[:len(cells)] else None for h in ROUTE)
             out.append((f["file_id"], f["path"], no, rec, present))
     return out, layouts
 
@@ -122,7 +124,7 @@ def _direction(rec, present, path):
     return "?"
 
 
-def candidates(root):
+def candidates(root, route=False):
     cat = {c["hs6"]: c for c in _read(root, "hs_catalog")}
     recs, _ = scan(root)
     out = []
@@ -144,7 +146,8 @@ def candidates(root):
             weight = weight if weight is not None else Decimal("0.000000")
         out.append((fid, (y, mo, _direction(rec, present, path), code, c["local_name"],
                           c["en_name"], c["category"], country, country in FOCUS,
-                          value if value is not None else Decimal("0.000000"), weight)))
+                          value if value is not None else Decimal("0.000000"), weight)
+                    + (rec["route"] if route else ())))
     return out
 
 

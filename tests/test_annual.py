@@ -24,6 +24,7 @@ RUNNERS = {
     "featured_with_others": jobs.featured_with_others,
     "featured_trend": jobs.featured_trend,
     "partner_share_trend": jobs.partner_share_trend,
+    "annual_fact_merged_partners": jobs.annual_fact_merged_partners,
     "unit_value": jobs.unit_value,
     "untranslated_names": jobs.untranslated_names,
     "annual_year_files": jobs.annual_year_files,

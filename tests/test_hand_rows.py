@@ -97,6 +97,19 @@ def test_partners_without_a_name_take_no_rank(spark):
     assert shares == {("Peru", 2024): 100 * 5 / 908, ("Peru", 2023): 0}
 
 
+def test_misspelt_partners_are_merged(spark):
+    names = spark.createDataFrame(
+        [("country", "Китай", "China"), ("country", " Кот-д'Івуар", "Ivory Coast"), ("country", "Kитай ", "Cathay"),
+         ("country", "Перу", "Peru"), ("description", "Чилі", "no country")], "kind string, raw string, name string")
+    made_up = ["Китай", "Kитaй", "Кoт-д’Івуар", "Пepу", "перу", "Чилі", None]  # some letters are Latin
+    fact = annual(spark, [(2024, c, 1) for c in made_up + made_up[:2]])
+    merged = A.merged_partners(fact, names)
+    assert merged.columns == fact.columns
+    assert sorted((r.country_raw or "", r.country) for r in merged.collect()) == sorted(zip(
+        [c or "" for c in made_up + made_up[:2]],
+        ["Китай", "Cathay", "Ivory Coast", "Peru", "перу", "Чилі", None, "Китай", "Cathay"]))
+
+
 def test_supplier_reports_read_the_fact_once(spark, tmp_path):
     annual(spark, [(2024, "Peru", 5)]).write.parquet(f"{tmp_path}/fact")
     fact = load_fact(spark, f"{tmp_path}/fact", ANNUAL_FACT)

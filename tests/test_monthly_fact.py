@@ -25,6 +25,16 @@ def test_fact_matches_plain_build(spark, folder):
     assert set(got) == brute_monthly.fact(root)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fact_by_route(spark, folder):
+    from tariffscope import jobs
+    root = tables(folder)
+    got = [(*_row(r), r.customs_office, r.transport_mode) for r in jobs.monthly_fact_by_route(spark, root).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {row for _, row in brute_monthly.candidates(root, route=True)}
+    assert {r[:-2] for r in got} == brute_monthly.fact(root) and len({r[-2:] for r in got}) > 1
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_candidates_per_file_match(spark, folder):
     root = tables(folder)

@@ -3,9 +3,11 @@
 Each text becomes the set of its n-grams of words.  Texts with equal sets are
 merged first.  A signature of minimum hashes is cut into bands; the number
 of bands and of rows per band follow from the recall wanted at the threshold.
-A shuffle by band hash brings together the texts that agree in a whole band,
-and those connected in this way are candidates.  All candidates of a group are
-then compared by the Jaccard similarity of their full n-gram sets.
+A shuffle by band hash brings together the texts that agree in a whole band.
+One bit of each minimum hash then tells roughly how similar two such texts are,
+so that texts which only share some boilerplate part again.  Texts connected by
+the pairs left are candidates, and all candidates of a group are compared by
+the Jaccard similarity of their full n-gram sets.
 
 A text of fewer words than ``n`` has one n-gram of all its words.  A text
 without words, a null text and a document without an id are similar to
@@ -41,6 +43,12 @@ def choose_bands(threshold: float, recall: float, hashes: int = HASHES) -> tuple
     return hashes, 1
 
 
+def most_differing(threshold: float, hashes: int) -> int:
+    """Bits in which the sketches of two sets at the threshold differ at most, but for 1 pair in 10,000 or so."""
+    chance = (1 - threshold) / 2
+    return int(np.ceil(hashes * chance + 4 * np.sqrt(hashes * chance * (1 - chance))))
+
+
 def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
     for _, data, ends in rolling.text_chunks(column):
@@ -70,16 +78,36 @@ def _signatures(n: int, bands: int, rows: int):
                 hashes.append(lowest)
             if hashes:
                 table = np.array(hashes, np.uint64).reshape(len(hashes) * bands, rows)
-                keys = rolling.mixed((rolling.mixed(table) * weights).sum(axis=1)
+                table = rolling.mixed(table)
+                bits = np.zeros((len(hashes), HASHES), bool)
+                bits[:, :bands * rows] = (table & np.uint64(1)).reshape(len(hashes), -1)
+                keys = rolling.mixed((table * weights).sum(axis=1)
                                      + np.tile(np.arange(bands, dtype=np.uint64), len(hashes)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(sets, pa.int64()), pa.ListArray.from_arrays(
-                        np.arange(len(hashes) + 1, dtype=np.int32) * bands, pa.array(keys.view(np.int64)))],
-                    ["doc_id", "set", "bands"])
+                        np.arange(len(hashes) + 1, dtype=np.int32) * bands, pa.array(keys.view(np.int64))),
+                     pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary())],
+                    ["doc_id", "set", "bands", "sketch"])
 
     return signatures
 
 
+def _alike(most: int):
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text of a band with the smallest id that it reaches over similar sketches."""
+        for unit in units(batches):
+            ids = unit.column("doc_id").to_numpy()
+            sketch = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+            differing = sum(np.bitwise_count(part[:, None] ^ part[None, :]).astype(np.int16) for part in sketch.T)
+            links = (differing <= most) & meeting(unit)
+            linked = links.any(axis=1)
+            if linked.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[linked]), pa.array(smallest_linked(ids, links)[linked])], ["a", "b"])
+
+    return alike
+
+
 def _sets(n: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,15 +167,15 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     bands, per_band = choose_bands(threshold, recall)
-    signed = stored(rows.mapInArrow(_signatures(n, bands, per_band), "doc_id long, set long, bands array<long>"),
-                    "signatures")
+    signed = stored(rows.mapInArrow(_signatures(n, bands, per_band), "doc_id long, set long, bands array<long>, sketch binary"), "signatures")
     distinct = stored(signed.where("set is not null and doc_id is not null").groupBy("set")
                       .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-                           F.any_value("bands").alias("bands")), "ngram_sets")
-    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = (banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
-              .where("n > 1").select("band", "b"))
-    groups = components(banded.join(shared, "band").select(F.col("doc_id").alias("a"), "b"))
+                           F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")), "ngram_sets")
+    banded = distinct.select("doc_id", F.explode("bands").alias("group"))
+    shared = banded.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    met = (paired_blocks(banded.join(shared, "group"), "doc_id")
+           .join(distinct.select("doc_id", "sketch"), "doc_id"))
+    groups = components(gathered(met).mapInArrow(_alike(most_differing(threshold, bands * per_band)), "a long, b long"))
     sized = with_group_value(groups, "component", "node", F.count("*"), F.sum("_value"), "n")
     members = (sized.join(distinct, F.col("node") == F.col("doc_id"))
                .select(F.col("node").alias("_id"), F.col("component").alias("group"), "n", "copies"))

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by lattice hashing.
 
-Equal vectors are merged first.  Each table projects the unit vectors onto
-eight random directions and rounds them to the nearest point of the E8
-lattice, the densest one in eight dimensions.  A vector lives in the cell of
-that point and also visits the neighbouring cells it lies closest to.  Vectors
+Equal vectors are merged first.  Each table projects the unit vectors twice
+onto eight random directions and rounds both to the nearest point of the E8
+lattice, the densest one in eight dimensions.  The cells shrink as vectors get
+longer, because the projections do.  A vector lives in the cell of its two
+points and also visits the neighbouring cells it lies closest to.  Vectors
 that meet in a cell are compared by cosine in double precision, and pairs at
 or above the threshold join their components.  Links never leave a component,
 so they are then counted by comparing all members of each component, which
@@ -29,9 +30,11 @@ from tariffscope.llm.components import components
 from tariffscope.llm.rolling import mixed
 from tariffscope.llm.store import stored
 
-#: Tables, neighbouring cells probed in each, and lattice units per unit of length.
-#: At a cosine of 0.95 these miss about 1 pair in 2,000.
-TABLES, PROBES, SCALE = 6, 6, 6.0
+#: Tables, neighbouring cells probed in each, and lattice points that make up a cell.
+TABLES, PROBES, POINTS = 8, 4, 2
+#: Spread of each projected coordinate of random vectors, in lattice units.  At a cosine of 0.95
+#: about 1 pair in 2,000 then meets in no table, and unrelated vectors meet once in 1,000 pairs.
+SPREAD = 0.5
 
 
 def _even_point(x: np.ndarray) -> np.ndarray:
@@ -71,20 +74,37 @@ def unit_vectors(column, dims: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+class CellTables:
+    """The cells of unit vectors in every table: where each lives, then those it visits."""
+
+    def __init__(self, dims: int, seed: int):
+        rng, width = np.random.default_rng(seed), 8 * POINTS
+        self.steps = neighbour_steps()
+        self.odd = rng.integers(1, 2**62, (POINTS, 8), np.uint64) * np.uint64(2) + np.uint64(1)
+        scale = SPREAD * np.sqrt(max(dims, width))
+        self.tables = [(np.linalg.qr(rng.normal(size=(max(dims, width), width)))[0][:dims] * scale,
+                        rng.random(width)) for _ in range(TABLES)]
+
+    def _hashed(self, points: np.ndarray, which) -> np.ndarray:
+        return ((2 * points).astype(np.int64).view(np.uint64) * self.odd[which]).sum(axis=-1)
+
+    def of(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        for t, (directions, shift) in enumerate(self.tables):
+            y = (x @ directions + shift).reshape(-1, 8)
+            home = nearest_cell(y)
+            closer = ((y - home) @ self.steps.T).reshape(len(x), -1)
+            near = np.argpartition(-closer, PROBES, axis=1)[:, :PROBES]
+            lives = self._hashed(home.reshape(-1, POINTS, 8), slice(None)).sum(axis=1)[:, None]
+            moved = self._hashed(self.steps[near % len(self.steps)], near // len(self.steps))
+            yield mixed(np.concatenate([lives, lives + moved], axis=1) + np.uint64(t))
+
+
 def _cells(dims: int, seed: int):
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng, steps = np.random.default_rng(seed), neighbour_steps()
-        odd = rng.integers(1, 2**62, 8, np.uint64) * np.uint64(2) + np.uint64(1)
-        tables = [(np.linalg.qr(rng.normal(size=(max(dims, 8), 8)))[0][:dims] * SCALE, rng.random(8))
-                  for _ in range(TABLES)]
+        tables = CellTables(dims, seed)
         for batch in batches:
             ids, x = batch.column("vec_id").to_numpy(), unit_vectors(batch.column("embedding"), dims)
-            for t, (directions, shift) in enumerate(tables):
-                y = x @ directions + shift
-                home = nearest_cell(y)
-                near = np.argpartition(-(y - home) @ steps.T, PROBES, axis=1)[:, :PROBES]
-                points = np.concatenate([home[:, None], home[:, None] + steps[near]], axis=1)
-                cell = mixed(((2 * points).astype(np.int64).view(np.uint64) * odd).sum(axis=2) + np.uint64(t))
+            for cell in tables.of(x):
                 at_home = np.zeros(cell.shape, bool)
                 at_home[:, 0] = True
                 yield pa.RecordBatch.from_arrays(

@@ -134,6 +134,33 @@ def test_similar_vectors(spark):
     assert vector_links.similar_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("dims", [3, 64, 768, 1536])
+def test_close_vectors_meet_in_cells_and_others_rarely(dims):
+    rng = np.random.default_rng(dims)
+    x, noise = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 2000, dims)))
+    noise -= (noise * x).sum(axis=1, keepdims=True) * x
+    near = 0.95 * x + np.sqrt(1 - 0.95**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    tables, met, compared = vector_links.CellTables(dims, 8), np.zeros(len(x), bool), 0
+    for one, other in zip(tables.of(x), tables.of(near)):
+        met |= (one[:, :1] == other).any(axis=1) | (one == other[:, :1]).any(axis=1)
+        _, members = np.unique(one, return_counts=True)
+        compared += (members * (members - 1.0)).sum()
+    assert met.mean() >= 0.99
+    assert dims < 64 or compared < 0.01 * len(x) ** 2
+
+
+def test_shared_boilerplate_makes_no_group(spark, monkeypatch):
+    texts = [" ".join(words(0, 120) + words(k + 1, 90)) for k in range(1500)]
+    texts += [" ".join(words(0, 120) + words(k + 1, 90)[:-3]) for k in range(40)]
+    sizes = []
+    whole = ngram_join.with_group_value
+    monkeypatch.setattr(ngram_join, "with_group_value", lambda *a: sizes.append(whole(*a)) or sizes[-1])
+    found = {r.doc_id: r for r in ngram_join.similar_documents(documents(spark, texts)).collect()}
+    assert [found[1500 + k].class_id for k in range(40)] == list(range(40))
+    assert sum(r.n_links for r in found.values()) == 80
+    assert sizes[0].agg({"n": "max"}).first()[0] <= 4
+
+
 def test_each_pair_of_a_large_group_meets_once(spark):
     members = spark.createDataFrame([(1, 100, i) for i in range(100)], "group long, n long, id long")
     units = defaultdict(list)

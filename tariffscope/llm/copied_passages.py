@@ -1,13 +1,10 @@
 """Removing passages of words that an earlier document already has.
 
-The corpus is parsed relative to itself, in the manner of relative
-Lempel-Ziv.  The reference is cut into blocks at positions its content
-chooses, and an index maps the hash of each block to the smallest document
-that holds it.  A document is factored against all blocks: where consecutive
-blocks are in the index under a smaller document, they extend a factor.  A
-factor may begin or end inside a block, so the blocks at factor boundaries,
-which the reference has in several versions, are checked word by word: each
-string of ``window`` words that starts there is looked up on its own.
+Documents are cut into blocks at positions that their content chooses, and
+equal blocks are found by their hashes: a block that a smaller document also
+holds is copied as a whole.  A copied passage may begin or end inside a block,
+so blocks that the corpus has in several versions are checked word by word:
+each string of ``window`` words that starts there is looked up on its own.
 
 A word is removed when some string of ``window`` words that covers it also
 starts in a document with a smaller ``doc_id``.  Words are taken as they are.

@@ -10,7 +10,9 @@ continuation in the parse, are sorted together, equal ones in corpus order,
 and a suffix that shares ``window`` bytes with its predecessor is a repeat.
 
 Only equality over ``window`` bytes matters, so suffixes are sorted by trigger,
-distance from the trigger and hash instead of byte by byte.
+distance from the trigger and hash instead of byte by byte.  A trigger with
+very many phrases, as at the ends of a passage that many texts share, is not
+sorted in one place: its strings are spread over all tasks by their hashes.
 
 A byte is removed when a string of ``window`` bytes that covers it also starts
 earlier: in a smaller ``doc_id``, or before it in the same document.  Strings
@@ -35,6 +37,9 @@ from tariffscope.llm.store import stored
 TRIGGER_BYTES = 32
 #: Bytes of phrases whose suffixes are sorted at once.
 SORTED = 1 << 25
+#: Phrases of one trigger that are sorted in one place at most.
+CROWD = 2048
+PHRASES = "trigger long, doc_id long, first int, at int, phrase binary"
 
 
 def _phrases(window: int):
@@ -116,15 +121,48 @@ def _repeats(window: int):
     return sort_suffixes
 
 
-def repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
-    """Ranges of byte positions, ``first`` to ``last``, at which repeated strings start."""
+def _strings(window: int):
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every string of the phrases by its hash, repeats within the task settled."""
+        held, n = [], 0
+        for batch in batches:
+            doc, first = batch.column("doc_id").to_numpy(), batch.column("first").to_numpy().astype(np.int64)
+            for row, data, ends in rolling.text_chunks(batch.column("phrase")):
+                count = np.diff(ends) - window + 1
+                phrase = np.repeat(np.arange(len(count)), count)
+                offset = np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count)
+                begin, start = ends[:-1][phrase] + offset, first[row + phrase] + offset
+                values = rolling._BYTE_VALUES[data]
+                one = rolling.Hasher(values).between(begin, begin + window)
+                other = rolling.Hasher(rolling.mixed(values)).between(begin, begin + window)
+                held.append([doc[row + phrase], start, start, one.view(np.int64), other.view(np.int64)])
+                n += len(start)
+                if n >= rolling.FLUSH:
+                    yield rolling.compared(*map(np.concatenate, zip(*held)), within=True)
+                    held, n = [], 0
+        if held:
+            yield rolling.compared(*map(np.concatenate, zip(*held)), within=True)
+
+    return strings
+
+
+def repeated_strings(docs: DataFrame, window: int = 100, crowd: int = CROWD) -> DataFrame:
+    """Ranges of byte positions, ``first`` to ``last``, at which repeated strings start.
+
+    Triggers with more than ``crowd`` open phrases are settled string by string.
+    """
     parse = stored(rolling.repeated_runs(docs, rolling.byte_tokens, window, TRIGGER_BYTES, within=True),
                    "phrases")
-    suffixes = (rolling.with_ranges(docs, parse.where("not copied"), "inner")
-                .mapInArrow(_phrases(window), "trigger long, doc_id long, first int, at int, phrase binary")
+    phrases = stored(rolling.with_ranges(docs, parse.where("not copied"), "inner")
+                     .mapInArrow(_phrases(window), PHRASES), "open_phrases")
+    crowded = phrases.groupBy("trigger").count().where(F.col("count") > crowd).select("trigger")
+    suffixes = (phrases.join(crowded, "trigger", "left_anti")
                 .repartition("trigger").sortWithinPartitions("trigger", "doc_id", "first")
                 .mapInArrow(_repeats(window), "doc_id long, first int, last int"))
-    return parse.where("copied").drop("copied").unionByName(suffixes)
+    spread = rolling.decide(phrases.join(crowded, "trigger", "left_semi")
+                            .mapInArrow(_strings(window), rolling.RUNS), within=True)
+    return (parse.where("copied").unionByName(spread.where("copied")).drop("copied")
+            .unionByName(suffixes))
 
 
 def _without(window: int):
@@ -144,7 +182,7 @@ def _without(window: int):
     return cut
 
 
-def drop_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, window: int = 100, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, the ``kept`` bytes, ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs)."""
-    return rolling.with_ranges(docs, repeated_strings(docs, window), "left").mapInArrow(
+    return rolling.with_ranges(docs, repeated_strings(docs, window, crowd), "left").mapInArrow(
         _without(window), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -62,11 +62,12 @@ def test_copied_passages(spark):
         assert got[i].text == " ".join(w for k, w in enumerate(own) if k not in gone[i])
 
 
-def test_repeated_bytes(spark):
+@pytest.mark.parametrize("crowd", [0, 3, repeated_bytes.CROWD])
+def test_repeated_bytes(spark, crowd):
     texts = odd_texts()
     tokens = {i: (t or "").encode() for i, t in enumerate(texts)}
     gone = _starts_earlier(tokens, 100, within=True)
-    got = {r.doc_id: r for r in repeated_bytes.drop_repeated_bytes(documents(spark, texts)).collect()}
+    got = {r.doc_id: r for r in repeated_bytes.drop_repeated_bytes(documents(spark, texts), crowd=crowd).collect()}
     for i, own in tokens.items():
         assert (got[i].n_bytes, got[i].n_removed) == (len(own), len(gone[i]))
         assert bytes(got[i].kept) == bytes(b for k, b in enumerate(own) if k not in gone[i])

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tariffscope.llm import rolling
 from tariffscope.llm.store import stored
+from tariffscope.operators.joins import bounded_broadcast
 
 #: Bytes whose hash is a trigger.
 TRIGGER_BYTES = 32
@@ -155,7 +156,8 @@ def repeated_strings(docs: DataFrame, window: int = 100, crowd: int = CROWD) ->
                    "phrases")
     phrases = stored(rolling.with_ranges(docs, parse.where("not copied"), "inner")
                      .mapInArrow(_phrases(window), PHRASES), "open_phrases")
-    crowded = phrases.groupBy("trigger").count().where(F.col("count") > crowd).select("trigger")
+    crowded = bounded_broadcast(stored(
+        phrases.groupBy("trigger").count().where(F.col("count") > crowd).select("trigger"), "crowded_triggers"))
     suffixes = (phrases.join(crowded, "trigger", "left_anti")
                 .repartition("trigger").sortWithinPartitions("trigger", "doc_id", "first")
                 .mapInArrow(_repeats(window), "doc_id long, first int, last int"))

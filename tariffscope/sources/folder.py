@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.rawfiles import UNREADABLE, WORKBOOK_ROWS, workbook_batches
-from ..session import work_path
+from ..session import settings, work_path
 from .landing import Landing
 
 # Spark's text source drops this mark from the start of a file.
 UTF8_MARK = b"\xef\xbb\xbf"
 
+# Opening a file counts as reading this many bytes when files are dealt to tasks.
+# Extracts have a few kilobytes each, so Spark's 4 MB would give a task to every few files.
+OPEN_COST = "256k"
+LISTING_TASKS_PER_CORE = 8
+
 
 def _file_id():
     return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
@@ -53,6 +58,21 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(0).cast("long").alias("n_bytes")))
 
 
+def _many_files(spark: SparkSession):
+    """Settings under which a folder of very many small files is listed and read in few tasks."""
+    tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.files.openCostInBytes": OPEN_COST,
+                            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
+def _stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``landed_files``, stored: every step of a build needs them, and each file would be opened for each."""
+    path = work_path(spark, "raw_files", unique=True)
+    with _many_files(spark):
+        landed_files(spark, folder).hint("rebalance", "file_id").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def numbered_lines(split_lines: DataFrame) -> DataFrame:
     """``file_id, line_no, line`` of lines that were read split by split.
 
@@ -86,15 +106,16 @@ def extracts_from_folder(spark: SparkSession, folder: str, catalog: DataFrame) -
     numbers come from positions within one reading of the files, which a
     second reading with other splits would not repeat.
     """
-    raw = (spark.read.format("text").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.csv").option("lineSep", "\n").load(folder))
     path = work_path(spark, "raw_lines", unique=True)
-    raw.select(_file_id().alias("file_id"), F.col("_metadata.file_size").alias("file_size"),
-               F.col("_metadata.file_block_start").alias("split"),
-               F.monotonically_increasing_id().alias("at"),
-               F.col("value").cast("binary").alias("line")).write.parquet(path)
+    with _many_files(spark):
+        raw = (spark.read.format("text").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.csv").option("lineSep", "\n").load(folder))
+        raw.select(_file_id().alias("file_id"), F.col("_metadata.file_size").alias("file_size"),
+                   F.col("_metadata.file_block_start").alias("split"),
+                   F.monotonically_increasing_id().alias("at"),
+                   F.col("value").cast("binary").alias("line")).write.parquet(path)
     stored = spark.read.parquet(path)
-    return Landing(landed_files(spark, folder), numbered_lines(stored), None, catalog, None, line_scan=stored)
+    return Landing(_stored_files(spark, folder), numbered_lines(stored), None, catalog, None, line_scan=stored)
 
 
 def workbooks_from_folder(spark: SparkSession, folder: str, name_map: DataFrame) -> Landing:
@@ -103,7 +124,7 @@ def workbooks_from_folder(spark: SparkSession, folder: str, name_map: DataFrame)
     (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
      .option("pathGlobFilter", "*.xlsx").load(folder).select(_file_id().alias("file_id"), "content")
      .mapInPandas(workbook_batches, WORKBOOK_ROWS).write.parquet(path))
-    return Landing(landed_files(spark, folder), None, spark.read.schema(WORKBOOK_ROWS).parquet(path), None, name_map)
+    return Landing(_stored_files(spark, folder), None, spark.read.schema(WORKBOOK_ROWS).parquet(path), None, name_map)
 
 
 def landing_from_folder(spark: SparkSession, folder: str, catalog: DataFrame,

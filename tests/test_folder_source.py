@@ -13,6 +13,7 @@ import pytest
 from tariffscope.functions.rawfiles import UNREADABLE, read_workbook, workbook_batches
 from tariffscope.plans.annual import AnnualBuild
 from tariffscope.plans.monthly import MonthlyBuild
+from tariffscope.session import settings
 from tariffscope.sources.folder import extracts_from_folder, landing_from_folder
 from tariffscope.sources.landing import Landing
 
@@ -127,6 +128,19 @@ def test_large_files_are_read_by_several_tasks(spark, tmp_path, small_splits):
     assert land.line_scan.groupBy("file_id").agg({"split": "max"}).where("`max(split)` > 0").count() == 2
 
 
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_bytes(b"a,b\n1,2")
+    names = ["spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism"]
+    before = [spark.conf.get(n) for n in names]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        land = extracts_from_folder(spark, str(tmp_path), None)
+    assert len(land.line_scan.inputFiles()) < 20
+    assert land.lines.count() == 80 and land.files.count() == 40
+    assert not [f for f in land.files.inputFiles() if f.endswith(".csv")]
+    assert [spark.conf.get(n) for n in names] == before
+
+
 def test_workbooks_of_other_programs(spark):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"

@@ -13,6 +13,8 @@ columns its header has (never per row):
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import parse_int
+
 ROC_OFFSET = 1911
 MIN_YEAR, MAX_YEAR = 1678, 2261
 
@@ -44,8 +46,7 @@ def year_month(present, date_raw, ym, year, month) -> tuple[Column, Column]:
     y_ym = F.when(both, y3)
     m_ym = F.when(both, m3)
 
-    y_col = F.regexp_replace(F.col(year), r"(?U)^\s+|\s+$", "").try_cast("int")
-    m_col = F.regexp_replace(F.col(month), r"(?U)^\s+|\s+$", "").try_cast("int")
+    y_col, m_col = parse_int(F.col(year)), parse_int(F.col(month))
     has_pair = _has(present, "year") & _has(present, "month")
 
     y = (F.when(_has(present, "date_raw"), y_dr)

@@ -21,4 +21,14 @@ def parse_decimal(col, strip_pattern: str, dtype: str = "decimal(24,6)") -> Colu
 
     Commas are always thousands separators, so ``1,5`` reads as 15.
     """
-    return utrim(F.regexp_replace(col, strip_pattern, "")).try_cast(dtype)
+    return _trimmed_cast(F.regexp_replace(col, strip_pattern, ""), dtype)
+
+
+def parse_int(col) -> Column:
+    """Trim and cast to an integer; unparseable is null."""
+    return _trimmed_cast(col, "int")
+
+
+def _trimmed_cast(col, dtype: str) -> Column:
+    """Trim only what doesn't cast as it is, which is rare; the value is the same."""
+    return F.coalesce(col.try_cast(dtype), utrim(col).try_cast(dtype))

@@ -44,9 +44,13 @@ def prepare(spark: SparkSession) -> None:
 
     The period parser yields large CASE expressions; Catalyst's constraint
     inference multiplies them across aliases and joins, so it is turned off
-    (it only adds inferred filters, which these plans do not need).
+    (it only adds inferred filters, which these plans do not need).  The same
+    expressions can make one generated method of a stage so long that the JVM
+    never compiles it (over 8,000 bytes); such a stage then runs without
+    whole-stage code, whose smaller methods are compiled.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 

@@ -2,22 +2,22 @@
 
 The scan runs in three steps, none of which gathers a file into one task:
 
-1. Each raw line gets a bit mask of the encodings that decode it strictly.
-   One grouped aggregate per file (partial aggregation on the map side)
-   combines them into the file's encoding; the header line comes from the
-   few lines that can be one.
+1. One pass over the raw lines gives, per file and batch, a bit mask of the
+   encodings that decode its lines strictly, and the few lines that can be the
+   header.  One grouped aggregate per file combines them.
 2. The per-file table (one small row per file) is joined back to the lines;
    adaptive execution broadcasts it when small and splits skewed files when
-   not.  Data lines after the header are decoded and split into cells.
-3. Header names are trimmed and mapped to canonical columns by alias; the
-   leftmost header wins when two map to one name.  Cells are picked by
-   position with ``try_element_at``.
+   not.  Header names are trimmed and mapped to canonical columns by alias;
+   the leftmost header wins when two map to one name.
+3. Data lines after the header are decoded and split, and only the cells at
+   the positions of those columns leave the decoding step.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import decoding
 from ..functions.text import utrim
@@ -48,33 +48,6 @@ def _bit(col: Column, bit: int) -> Column:
     return (col.bitwiseAND(F.lit(bit))) != 0
 
 
-def _keyword_bytes() -> list[bytes]:
-    """Each header keyword's bytes in each candidate encoding."""
-    out = []
-    for kw in decoding.HEADER_KEYWORDS:
-        for enc in ("cp950", "big5hkscs", "utf-8"):
-            b = kw.encode(enc)
-            if b not in out:
-                out.append(b)
-    return out
-
-
-def maybe_header(line: Column, line_no: Column) -> Column:
-    """A byte-level superset of header candidates, evaluated in the JVM.
-
-    A comma is byte 0x2C in every candidate encoding (never a trail byte),
-    and a decoded keyword comes from its exact bytes, so a line that is a
-    header under some decoding has 3 comma bytes and one keyword's bytes.
-    Line 0 is kept as the fallback header.
-    """
-    commas = F.size(F.split(line.cast("string"), ",", -1)) - 1
-    has_kw = None
-    for b in _keyword_bytes():
-        hit = F.contains(line, F.lit(bytearray(b)))
-        has_kw = hit if has_kw is None else (has_kw | hit)
-    return (line_no == 0) | ((commas >= 3) & has_kw)
-
-
 def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per monthly file: encoding, header line and header cells.
 
@@ -82,25 +55,19 @@ def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``landing_files`` rows.  A file with no lines decodes as cp950 and has an
     empty header.
 
-    Two per-file aggregates: encodings over all lines (a hash aggregate with
-    map-side partial aggregation, no sort of the raw lines), and the header
-    over the few lines that can be one, which a JVM byte filter selects
-    before the trait UDF sees them.
+    One pass over the lines gives a few small rows per file (see
+    ``decoding.file_traits``), which one aggregate per file combines.
     """
-    byte_aggs = [F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line0")]
+    aggs = [F.bit_and("strict_mask").alias("strict_mask"),
+            F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line0")]
     for name, bit in decoding._HEADER_BITS.items():
         if name == "utf-8":
             continue
-        cond = _bit(F.col("t.header_mask"), bit)
-        byte_aggs.append(F.min(F.when(cond, F.col("line_no"))).alias(f"hl_{bit}"))
-        byte_aggs.append(F.min_by("line", F.when(cond, F.col("line_no"))).alias(f"hb_{bit}"))
-    per_file = (lines.select("file_id", decoding.line_encodings(F.col("line")).alias("mask"))
-                .groupBy("file_id").agg(F.bit_and("mask").alias("strict_mask")))
-    candidates = (lines.where(maybe_header(F.col("line"), F.col("line_no")))
-                  .select("file_id", "line_no", "line",
-                          decoding.line_traits(F.col("line")).alias("t"))
-                  .where((F.col("t.header_mask") != 0) | (F.col("line_no") == 0)))
-    header_bytes = candidates.groupBy("file_id").agg(*byte_aggs)
+        cond = _bit(F.col("header_mask"), bit)
+        aggs.append(F.min(F.when(cond, F.col("line_no"))).alias(f"hl_{bit}"))
+        aggs.append(F.min_by("line", F.when(cond, F.col("line_no"))).alias(f"hb_{bit}"))
+    per_file = (lines.select("file_id", "line_no", "line")
+                .mapInArrow(decoding.file_traits, decoding.TRAITS_TYPE).groupBy("file_id").agg(*aggs))
 
     mask = F.coalesce(F.col("strict_mask"), F.lit(7))
     encoding = F.lit(decoding.LOSSY)
@@ -110,7 +77,7 @@ def file_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
         encoding = F.when(_bit(mask, bit), F.lit(name)).otherwise(encoding)
         header_line = F.when(_bit(mask, bit), F.col(f"hl_{hbit}")).otherwise(header_line)
         chosen_bytes = F.when(_bit(mask, bit), F.col(f"hb_{hbit}")).otherwise(chosen_bytes)
-    chosen = per_file.join(header_bytes, "file_id", "left").select(
+    chosen = per_file.select(
         "file_id", encoding.alias("encoding"),
         F.coalesce(header_line, F.lit(0)).alias("header_line"),
         F.when(header_line.isNull(), F.col("line0")).otherwise(chosen_bytes).alias("header_bytes"))
@@ -175,14 +142,12 @@ def scan_monthly(lines: DataFrame, files: DataFrame, layouts: DataFrame | None =
         lines.join(monthly.select("file_id"), "file_id", "left_semi"), lines)
     if layouts is None:
         layouts = file_layouts(csv_lines, monthly)
-    keep = ["file_id", "path", "encoding", "header_line", "present"] + [
-        f"pos_{n}" for n in [*HEADER_ALIASES, *ROUTE_HEADERS]]
-    joined = csv_lines.join(layouts.select(*keep), "file_id", "inner").where(
-        F.col("line_no") > F.col("header_line"))
-    records = joined.withColumn(
-        "cells", decoding.decode_record(F.col("line"), F.col("encoding"), F.col("line_no"))
-    ).where(F.col("cells").isNotNull())
-    cells = [F.try_element_at("cells", F.col(f"pos_{n}")).alias(n) for n in SCAN_COLUMNS]
-    route = [F.nullif(F.try_element_at("cells", F.col(f"pos_{n}")), F.lit("")).alias(n) for n in ROUTE_HEADERS]
-    return records.select(
-        "file_id", "path", F.col("line_no").alias("row_no"), *cells, "present", *route)
+    names = [*SCAN_COLUMNS, *ROUTE_HEADERS]
+    form = F.concat_ws(" ", "encoding", *[F.coalesce(f"pos_{n}", F.lit(0)).cast("string") for n in names])
+    kept = ["file_id", "path", "row_no", "present"]
+    records = (csv_lines.join(layouts.select("file_id", "path", "header_line", "present", form.alias("form")), "file_id")
+               .where(F.col("line_no") > F.col("header_line"))
+               .select("file_id", "path", F.col("line_no").alias("row_no"), "present", "line", "form"))
+    schema = T.StructType([records.schema[c] for c in kept] + [T.StructField(n, T.StringType()) for n in names])
+    return records.mapInArrow(decoding.record_decoder(kept, len(names)), schema).select(
+        "file_id", "path", "row_no", *SCAN_COLUMNS, "present", *ROUTE_HEADERS)

@@ -4,10 +4,12 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tariffscope import jobs
+from tariffscope.functions import decoding
 from tariffscope.functions.decoding import split_record
 from tariffscope.functions.rawfiles import WORKBOOK_ROWS, workbook_batches
 from tariffscope.plans import annual as A
@@ -38,6 +40,36 @@ def test_records_with_returns_and_long_cells():
     assert split_record('"x,\r",' + "y" * 200_000) == ["x,\r", "y" * 200_000]
 
 
+# Lines made up for the tests below; the last two are deliberately damaged.
+LINES = ["年月,貨品號列,國家,淨重".encode("cp950"), "202401,8507,日本,5".encode("cp950"), b'202401,8507,"a,b",', b" \r",
+         b"x\xa4", b'202401,"8507\xff,x']
+
+
+def test_traits_of_mixed_files_take_one_row_per_file_and_header():
+    ids = [2, 1, 2, 1, 2, 1, 3]
+    lines = [LINES[0], LINES[0], LINES[1], LINES[4], LINES[2], LINES[3], None]
+    batch = pa.RecordBatch.from_pydict({"file_id": ids, "line_no": [1, 0, 2, 1, 3, 2, 5], "line": lines})
+    (found,) = decoding.file_traits([batch])
+    assert [tuple(r.values()) for r in found.to_pylist()] == [
+        (1, 0, None, None, None), (1, None, 0, LINES[0], 11), (2, 3, None, None, None), (2, None, 1, LINES[0], 11),
+        (3, 7, None, None, None)]
+
+
+@pytest.mark.parametrize("encoding", ["cp950", "utf-8-sig", "lossy"])
+def test_lines_decoded_together_equal_single_ones(encoding):
+    lines = [*LINES, None, b"", b"1,2,3"]
+    batch = pa.RecordBatch.from_pydict({"row_no": range(len(lines)), "line": lines, "form": [f"{encoding} 3 0 9 1"] * len(lines)})
+    (found,) = decoding.record_decoder(["row_no"], 4)([batch])
+    single = [(i, split_record(decoding.decode_line(raw, encoding, False))) for i, raw in enumerate(lines)]
+    assert [tuple(r.values()) for r in found.to_pylist()] == [
+        (i, cells[2] if len(cells) > 2 else None, None, None, cells[0]) for i, cells in single if cells]
+
+
+def test_long_generated_methods_are_not_left_uncompiled(spark):
+    jobs.prepare(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_headline_figures(spark):
     fact = monthly(spark, [
         (12, "E", "850760", "Japan", 249), (12, "E", "850760", None, 900), (8, "E", "850790", "Peru", 100),

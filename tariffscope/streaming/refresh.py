@@ -78,8 +78,9 @@ class MonthlyRefresh:
             new = new.join(done, "file_id", "left_anti")
         landing = Landing(new, self.lines, None, self.catalog, None)
         build = MonthlyBuild(landing)
-        # The batch's decoded records feed both the fact and the status rows;
-        # kept for the batch only (lost blocks are recomputed from lineage).
+        # The batch's layouts and decoded records feed both the fact and the status
+        # rows; kept for the batch only (lost blocks are recomputed from lineage).
+        build.layouts.persist(StorageLevel.MEMORY_AND_DISK)
         build.tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = build.fact
@@ -94,6 +95,7 @@ class MonthlyRefresh:
              .write.mode("append").parquet(self.status_path))
         finally:
             build.tagged.unpersist()
+            build.layouts.unpersist()
 
     def run(self, arrivals: DataFrame) -> None:
         run_to_end(arrivals.writeStream.foreachBatch(self.process), self.checkpoint)

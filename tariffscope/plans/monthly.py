@@ -37,10 +37,14 @@ def _has(name: str):
 
 
 class MonthlyBuild:
-    """Lazy plans of one monthly build over a landing."""
+    """Lazy plans of one monthly build over a landing.
 
-    def __init__(self, landing: Landing, focus_labels=None):
+    ``batch`` tells that the landing's files are a small part of those in its lines.
+    """
+
+    def __init__(self, landing: Landing, focus_labels=None, batch: bool = False):
         self.landing = landing
+        self.batch = batch
         self.focus_labels = list(focus_labels or FOCUS_LABELS)
 
     @classmethod
@@ -64,7 +68,7 @@ class MonthlyBuild:
         by the layout and record stages (one scan, one exchange)."""
         lines, scan = self.landing.lines, self.landing.line_scan
         return spread(lines.join(self.csv_files.select("file_id"), "file_id", "left_semi"),
-                      lines if scan is None else scan)
+                      lines if scan is None else scan, self.batch)
 
     @cached_property
     def layouts(self) -> DataFrame:

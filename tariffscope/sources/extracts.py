@@ -41,6 +41,9 @@ HEADER_ALIASES = {
 # Headers of the columns that tell by which customs office and transport mode goods moved.
 ROUTE_HEADERS = {"customs_office": "關別", "transport_mode": "運輸方式"}
 
+# Lines of a file that stay together when lines are spread over tasks.
+STRETCH = 4096
+
 _CHOICES = [("cp950", 1, 1), ("big5hkscs", 2, 2), ("utf-8-sig", 4, 4)]
 
 
@@ -114,17 +117,20 @@ def _map_header(layouts: DataFrame) -> DataFrame:
     return out.withColumn("present", present)
 
 
-def spread(lines: DataFrame, scanned: DataFrame) -> DataFrame:
+def spread(lines: DataFrame, scanned: DataFrame, batch: bool = False) -> DataFrame:
     """Spread an under-partitioned line scan over all cores before the
-    Python decoding, round-robin (never by file, so a large file is split).
+    Python decoding, in stretches of a file, so that a large file is split.
 
     When ``scanned``, the table that ``lines`` come from, is read in at least
     as many partitions as there are cores, nothing is moved, which is the case
-    for large inputs.  Counting the partitions of a plain scan runs no job.
+    for large inputs.  A ``batch`` of newly landed files is always spread, since
+    their lines may lie together in few partitions of the table.  Counting the
+    partitions of a plain scan runs no job.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if scanned.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+    parts = scanned.rdd.getNumPartitions()
+    if batch or parts < cores:
+        return lines.repartition(max(parts, cores), "file_id", F.floor(F.col("line_no") / STRETCH))
     return lines
 
 

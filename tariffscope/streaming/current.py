@@ -70,7 +70,7 @@ class CurrentRefresh:
         new.select("file_id", "path", "arrived_at").write.parquet(f"{self.files_path}/{attempt}")
         files = self.spark.read.parquet(f"{self.files_path}/{attempt}")
 
-        build = MonthlyBuild(Landing(files, self.lines, None, self.catalog, None))
+        build = MonthlyBuild(Landing(files, self.lines, None, self.catalog, None), batch=True)
         landed = work_path(self.spark, "landed_rows", unique=True)
         (build.completed(build.candidates.select("file_id", *DISTINCT_BY).distinct())
          .join(files, "file_id").write.parquet(landed))

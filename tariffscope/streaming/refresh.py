@@ -77,7 +77,7 @@ class MonthlyRefresh:
             done = self.spark.read.parquet(self.status_path).select("file_id")
             new = new.join(done, "file_id", "left_anti")
         landing = Landing(new, self.lines, None, self.catalog, None)
-        build = MonthlyBuild(landing)
+        build = MonthlyBuild(landing, batch=True)
         # The batch's layouts and decoded records feed both the fact and the status
         # rows; kept for the batch only (lost blocks are recomputed from lineage).
         build.layouts.persist(StorageLevel.MEMORY_AND_DISK)

@@ -15,6 +15,7 @@ from tariffscope.functions.rawfiles import WORKBOOK_ROWS, workbook_batches
 from tariffscope.plans import annual as A
 from tariffscope.plans import monthly_reports as M
 from tariffscope.schemas import ANNUAL_FACT, MONTHLY_FACT, PARTNER_DETAIL
+from tariffscope.sources.extracts import spread
 from tariffscope.sources.folder import unreadable_workbooks
 from tariffscope.sources.landing import Landing
 from tariffscope.sources.store import load_fact, load_fact_or_copy, write_fact
@@ -65,6 +66,16 @@ def test_lines_decoded_together_equal_single_ones(encoding):
         (i, cells[2] if len(cells) > 2 else None, None, None, cells[0]) for i, cells in single if cells]
 
 
+def test_lines_of_a_batch_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(0, 100_000, 1, 2 * cores).select(
+        F.floor(F.col("id") / 100).alias("file_id"), (F.col("id") % 100).cast("int").alias("line_no"))
+    landed = table.where("file_id < 100")
+    assert spread(landed, table) is landed
+    used = spread(landed, table, batch=True).select(F.spark_partition_id()).distinct().count()
+    assert used > cores
+
+
 def test_long_generated_methods_are_not_left_uncompiled(spark):
     jobs.prepare(spark)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
